@@ -24,12 +24,14 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(
-    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None
+    spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None,
+    keep_nan: bool = False,
 ) -> DataFrame:
-    """One Parquet table with declared types; NaN becomes null."""
+    """One Parquet table with declared types; NaN becomes null unless ``keep_nan``."""
     schema = schema if schema is not None else TABLE_SCHEMAS.get(name)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return nan_to_null(reader.parquet(table_path(tables_dir, name)))
+    df = reader.parquet(table_path(tables_dir, name))
+    return df if keep_nan else nan_to_null(df)
 
 
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
