@@ -94,11 +94,12 @@ def fit_application_cleaning(train: DataFrame) -> Cleaning:
 
 
 def apply_train_cleaning(test: DataFrame, train_columns: list[str], cleaning: Cleaning,
-                         train_types: dict[str, T.DataType]) -> DataFrame:
+                         train_types: dict[str, T.DataType], passthrough: tuple[str, ...] = ()) -> DataFrame:
     """Give ``test`` the kept training columns in train order and fill its gaps with train values.
 
     A kept column absent from ``test`` is added as 0; integer columns with gaps
-    in ``test`` become double, as their fractional fill needs.
+    in ``test`` become double, as their fractional fill needs.  ``passthrough``
+    columns (such as the label) follow unchanged.
     """
     kept = [c for c in train_columns if c not in cleaning.dropped and c != "TARGET"]
     present = [c for c in kept if c in test.columns]
@@ -117,7 +118,7 @@ def apply_train_cleaning(test: DataFrame, train_columns: list[str], cleaning: Cl
             out.append(F.coalesce(col(c).cast(target), F.lit(v).cast(target)).alias(c))
         else:
             out.append(F.coalesce(col(c), F.lit(v)).alias(c))
-    return test.select(out)
+    return test.select(*out, *[col(c) for c in passthrough if c in test.columns])
 
 
 def fill_test_with_train_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
