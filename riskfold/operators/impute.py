@@ -82,6 +82,7 @@ def fit_fills(
     numeric_rule: str = "mean",
     columns: list[str] | None = None,
     missing: dict[str, int] | None = None,
+    rows: int | None = None,
 ) -> Fills:
     """Learn fills for ``columns``: mean or exact median for numbers, mode for text.
 
@@ -95,7 +96,8 @@ def fit_fills(
     if numeric_rule == "mean":
         stats = column_means(df, numeric)
     elif numeric_rule == "median":
-        stats = exact_medians(df, numeric)
+        present = None if (missing is None or rows is None) else {c: rows - missing[c] for c in numeric}
+        stats = exact_medians(df, numeric, present=present)
     else:
         raise ValueError(f"unknown numeric fill rule {numeric_rule!r}")
     values: dict[str, object] = dict(stats)
@@ -127,7 +129,7 @@ def fit_cleaning(
     dropped = [c for c in sparse_columns(shares, max_null_ratio) if c not in exclude]
     kept = [c for c in df.columns if c not in dropped and c not in exclude]
     targets = [c for c in kept if missing[c] > 0] if only_gaps else kept
-    fills = fit_fills(df, numeric_rule, targets, missing)
+    fills = fit_fills(df, numeric_rule, targets, missing, rows)
     return Cleaning(rows=rows, missing=missing, dropped=dropped, fills=fills, numeric_rule=numeric_rule)
 
 
@@ -141,7 +143,8 @@ def rule_for(name: str, rules: list[tuple[int, tuple[str, list[str]], str]]) ->
     return 0, None
 
 
-def fit_rule_fills(df: DataFrame, rules, columns: list[str] | None = None) -> dict[str, tuple[int, float | None]]:
+def fit_rule_fills(df: DataFrame, rules, columns: list[str] | None = None,
+                   present: dict[str, int] | None = None) -> dict[str, tuple[int, float | None]]:
     """Fill per column chosen by name rules: zero, exact median, column max or min.
 
     Returns ``column -> (rule, fill)``.  All statistics come from one min/max
@@ -149,7 +152,7 @@ def fit_rule_fills(df: DataFrame, rules, columns: list[str] | None = None) -> di
     """
     columns = df.columns if columns is None else columns
     chosen = {c: rule_for(c, rules) for c in columns}
-    medians = exact_medians(df, [c for c, (_, k) in chosen.items() if k == "median"])
+    medians = exact_medians(df, [c for c, (_, k) in chosen.items() if k == "median"], present=present)
     extremes = [(c, k) for c, (_, k) in chosen.items() if k in ("max", "min")]
     ext_values = {}
     if extremes:

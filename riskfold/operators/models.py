@@ -204,7 +204,7 @@ def _average(nets: list[tuple[Network, int]]) -> Network:
     def avg(get):
         return [sum(get(net)[j] * (n / total) for net, n in nets) for j in range(len(get(first)))]
 
-    out = Network([], [])
+    out = Network(list(first.weights), list(first.biases))
     out.set_params(avg(lambda net: net.params()))
     out.m = avg(lambda net: net.m)
     out.v = avg(lambda net: net.v)

@@ -126,20 +126,26 @@ class _Bracket:
 def exact_medians(
     df: DataFrame,
     columns: list[str],
-    collect_limit: int = 50_000,
+    collect_limit: int = 200_000,
     accuracy: int = 10_000,
     max_passes: int = 40,
+    present: dict[str, int] | None = None,
 ) -> dict[str, float | None]:
     """Exact median of each numeric column over its non-missing values.
 
     For ``n`` values the middle ranks are ``(n-1)//2`` and ``n//2`` (0-based);
-    the median is their mean.  See the module docstring for the method.
+    the median is their mean.  ``present`` may give the non-missing counts
+    when a caller already knows them, saving one pass.  See the module
+    docstring for the method.
     """
     if not columns:
         return {}
     names = [f"v{i}" for i in range(len(columns))]
     data = df.select([col(c).cast("double").alias(n) for c, n in zip(columns, names)])
-    counts = data.agg(*[F.count(F.col(n)).alias(n) for n in names]).first()
+    if present is not None and all(c in present for c in columns):
+        counts = {n: present[c] for c, n in zip(columns, names)}
+    else:
+        counts = data.agg(*[F.count(F.col(n)).alias(n) for n in names]).first()
     state: dict[str, _Bracket] = {}
     for n in names:
         total = int(counts[n])

@@ -290,3 +290,46 @@ BALANCED_WEIGHTS_SQL = """
 SELECT TARGET, count(*) AS rows, sum(count(*)) OVER () / (count(*) OVER () * count(*)) AS weight
 FROM application_train WHERE TARGET IS NOT NULL GROUP BY TARGET
 """
+
+
+# ---------------------------------------------------------------------------
+# Saving and loading the fitted application feature state
+
+
+# Column types a saved state can name, by their short names.
+SIMPLE_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "double": T.DoubleType(), "float": T.FloatType(),
+                "string": T.StringType(), "boolean": T.BooleanType(), "smallint": T.ShortType(),
+                "tinyint": T.ByteType()}
+
+
+def selected_features_to_json(chosen: SelectedApplicationFeatures) -> str:
+    """The fitted state as JSON: cleaning, fills, levels, column types and chosen features."""
+    import json
+
+    enc = chosen.encoding
+    return json.dumps({
+        "columns": enc.columns,
+        "types": {c: t.simpleString() for c, t in enc.types.items()},
+        "levels": enc.levels,
+        "rows": enc.cleaning.rows,
+        "missing": enc.cleaning.missing,
+        "dropped": enc.cleaning.dropped,
+        "fills": enc.cleaning.fills.values,
+        "to_double": sorted(enc.cleaning.fills.to_double),
+        "numeric_rule": enc.cleaning.numeric_rule,
+        "names": chosen.names,
+    })
+
+
+def selected_features_from_json(text: str) -> SelectedApplicationFeatures:
+    import json
+
+    from riskfold.operators.impute import Fills
+
+    d = json.loads(text)
+    cleaning = Cleaning(rows=d["rows"], missing=d["missing"], dropped=d["dropped"],
+                        fills=Fills(values=d["fills"], to_double=set(d["to_double"])),
+                        numeric_rule=d["numeric_rule"])
+    types = {c: SIMPLE_TYPES[t] for c, t in d["types"].items()}
+    encoding = ApplicationEncoding(cleaning=cleaning, columns=d["columns"], types=types, levels=d["levels"])
+    return SelectedApplicationFeatures(encoding, d["names"])

@@ -123,9 +123,9 @@ def loan_table(spark: SparkSession, tables_dir: str, indicators: bool = True) ->
 
 def fill_rules_frame(spark: SparkSession, loans: DataFrame) -> tuple[DataFrame, dict[str, tuple[int, float | None]]]:
     """Rule, fill and gap count per loan-table column with gaps."""
-    _, missing = missing_counts(loans)
+    rows, missing = missing_counts(loans)
     gaps = [c for c in loans.columns if missing[c] > 0]
-    fills = fit_rule_fills(loans, LOAN_FILL_RULES, gaps)
+    fills = fit_rule_fills(loans, LOAN_FILL_RULES, gaps, present={c: rows - missing[c] for c in gaps})
     rows = [(c, fills[c][0], None if fills[c][1] is None else float(fills[c][1]), missing[c]) for c in gaps]
     frame = spark.createDataFrame(rows, "column_name string, rule int, fill_value double, missing bigint")
     return frame, fills
