@@ -36,6 +36,12 @@ def tiny_dir() -> str:
     return f"{data_root()}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def data_dir() -> str:
+    """The largest tables: quality laws need at least 5,000 training applicants."""
+    return f"{data_root()}/sf0.1"
+
+
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     root = data_root()
