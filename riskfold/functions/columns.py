@@ -11,7 +11,23 @@ from riskfold.presets import STATUS_SEVERITY
 
 def col(name: str) -> Column:
     """Column by exact name, safe for names holding dots, spaces or colons."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quote(name))
+
+
+def quote(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_string(value: str) -> str:
+    """A SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def missing_sql(name: str, dtype: T.DataType) -> str:
+    """SQL text that is true where a value is null, or NaN in a floating-point column."""
+    q = quote(name)
+    return f"({q} IS NULL OR isnan({q}))" if is_fractional(dtype) else f"({q} IS NULL)"
 
 
 def is_numeric(dtype: T.DataType) -> bool:
@@ -46,14 +62,11 @@ def nan_to_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null in every floating-point column, so that missing has one form."""
     if not any(is_fractional(f.dataType) for f in df.schema.fields):
         return df
-    return df.select(
-        [
-            F.nanvl(col(f.name), F.lit(None).cast(f.dataType)).alias(f.name)
-            if is_fractional(f.dataType)
-            else col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    return df.selectExpr(*[
+        f"nanvl({quote(f.name)}, CAST(NULL AS {f.dataType.simpleString()})) AS {quote(f.name)}"
+        if is_fractional(f.dataType) else quote(f.name)
+        for f in df.schema.fields
+    ])
 
 
 def type_name(dtype: T.DataType) -> str:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.functions.columns import col, is_numeric, is_string
+from riskfold.functions.columns import col, is_numeric, is_string, quote, sql_string
 from riskfold.operators.stats import column_means, column_modes, exact_medians, missing_counts
 from riskfold.presets import MAX_NULL_RATIO
 
@@ -65,16 +65,17 @@ def apply_fills(df: DataFrame, values: dict[str, object], to_double: set[str] |
     """Replace missing values by the fill of their column; other columns pass unchanged."""
     out = []
     for f in df.schema.fields:
-        c = col(f.name)
-        if f.name in values and values[f.name] is not None:
-            v = values[f.name]
-            if is_numeric(f.dataType):
-                target = T.DoubleType() if (f.name in to_double or isinstance(f.dataType, (T.DoubleType, T.FloatType))) else f.dataType
-                c = F.coalesce(c.cast(target), F.lit(v).cast(target))
-            else:
-                c = F.coalesce(c, F.lit(v).cast(f.dataType))
-        out.append(c.alias(f.name))
-    return df.select(out)
+        q = quote(f.name)
+        v = values.get(f.name)
+        if v is None:
+            out.append(q)
+        elif is_numeric(f.dataType):
+            fractional = f.name in to_double or isinstance(f.dataType, (T.DoubleType, T.FloatType))
+            target = "DOUBLE" if fractional else f.dataType.simpleString()
+            out.append(f"coalesce(CAST({q} AS {target}), CAST({float(v)!r} AS {target})) AS {q}")
+        else:
+            out.append(f"coalesce({q}, {sql_string(str(v))}) AS {q}")
+    return df.selectExpr(*out)
 
 
 def fit_fills(

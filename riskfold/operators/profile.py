@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskfold.functions.columns import col, is_missing, type_name
+from riskfold.functions.columns import col, missing_sql, sql_string, type_name
 
 
 def column_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
@@ -19,20 +19,15 @@ def column_profile(df: DataFrame, table_name: str | None = None) -> DataFrame:
     Missing is null or NaN; ``position`` is 1-based.
     """
     fields = df.schema.fields
-    agg = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(is_missing(f.name, f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)],
+    agg = df.selectExpr(
+        "count(1) AS rows", *[f"count_if({missing_sql(f.name, f.dataType)}) AS m{i}" for i, f in enumerate(fields)]
     )
-    structs = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.lit(i + 1).alias("position"),
-            F.lit(type_name(f.dataType)).alias("data_type"),
-            F.col(f"m{i}").alias("missing"),
-        )
+    structs = ", ".join(
+        f"named_struct('column_name', {sql_string(f.name)}, 'position', {i + 1}, "
+        f"'data_type', {sql_string(type_name(f.dataType))}, 'missing', m{i})"
         for i, f in enumerate(fields)
-    ]
-    long = agg.select("rows", F.explode(F.array(*structs)).alias("s"))
+    )
+    long = agg.selectExpr("rows", f"explode(array({structs})) AS s")
     return long.select(
         F.lit(table_name).cast("string").alias("table_name"),
         F.col("s.column_name").alias("column_name"),
@@ -72,8 +67,8 @@ def missing_report(df: DataFrame) -> DataFrame:
 def total_missing(df: DataFrame, table_name: str) -> DataFrame:
     """Rows, columns, cells and missing cells of a table."""
     fields = df.schema.fields
-    missing_cells = sum((F.count_if(is_missing(f.name, f.dataType)) for f in fields), F.lit(0))
-    return df.agg(F.count(F.lit(1)).alias("rows"), missing_cells.alias("missing_cells")).select(
+    missing_cells = " + ".join([f"count_if({missing_sql(f.name, f.dataType)})" for f in fields] or ["0"])
+    return df.selectExpr("count(1) AS rows", f"{missing_cells} AS missing_cells").select(
         F.lit(table_name).alias("table_name"),
         F.col("rows").cast("long").alias("rows"),
         F.lit(len(fields)).cast("int").alias("columns"),

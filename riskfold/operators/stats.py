@@ -26,16 +26,15 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskfold.functions.columns import col, is_missing
+from riskfold.functions.columns import col, missing_sql, quote, sql_string
 
 
 def missing_counts(df: DataFrame, columns: list[str] | None = None) -> tuple[int, dict[str, int]]:
     """Row count and null-or-NaN count per column, in one aggregate."""
     fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    aggs = [F.count(F.lit(1)).alias("__rows")] + [
-        F.count_if(is_missing(f.name, f.dataType)).alias(f"m{i}") for i, f in enumerate(fields)
-    ]
-    row = df.agg(*aggs).first()
+    row = df.selectExpr(
+        "count(1) AS __rows", *[f"count_if({missing_sql(f.name, f.dataType)}) AS m{i}" for i, f in enumerate(fields)]
+    ).first()
     return int(row["__rows"]), {f.name: int(row[f"m{i}"]) for i, f in enumerate(fields)}
 
 
@@ -48,7 +47,7 @@ def column_means(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Mean of the non-missing values of each column (null when it has none)."""
     if not columns:
         return {}
-    row = df.agg(*[F.avg(col(c).cast("double")).alias(f"a{i}") for i, c in enumerate(columns)]).first()
+    row = df.selectExpr(*[f"avg(CAST({quote(c)} AS DOUBLE)) AS a{i}" for i, c in enumerate(columns)]).first()
     return {c: (None if row[f"a{i}"] is None else float(row[f"a{i}"])) for i, c in enumerate(columns)}
 
 
@@ -57,16 +56,10 @@ def value_counts_long(df: DataFrame, columns: list[str]) -> DataFrame:
 
     One shuffle of distinct pairs; map-side partial counts absorb hot values.
     """
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(c).alias("column_name"), col(c).cast("string").alias("value"))
-                    for c in columns
-                ]
-            )
-        ).alias("kv")
-    ).select("kv.column_name", "kv.value")
+    pairs = ", ".join(
+        f"named_struct('column_name', {sql_string(c)}, 'value', CAST({quote(c)} AS STRING))" for c in columns
+    )
+    long = df.selectExpr(f"explode(array({pairs})) AS kv").select("kv.column_name", "kv.value")
     return long.where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("rows")
     )
