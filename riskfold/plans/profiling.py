@@ -174,46 +174,41 @@ VALIDATED_HISTORIES = [
 ]
 
 
-def history_validation_report(spark: SparkSession, tables_dir: str, quarantine: bool = True) -> DataFrame:
+def history_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of failing rows per history table and check; failing rows go to quarantine tables.
 
     Checks: orphan_parent, repeated_row (copies beyond the first),
     month_out_of_range and unknown_status where they apply.  Validation only
     reports: the tables themselves pass on unchanged.  Each quarantine table
-    holds the failing rows with ``check_name`` and ``copies`` (1, or the
-    number of extra copies of a repeated row).
+    (``quarantine/<table>``) holds the failing rows with ``check_name`` and
+    ``copies`` (1, or the number of extra copies of a repeated row); the
+    report is then counted from the quarantine, so every check runs once.
     """
     frames = []
     for table, key, parent, pkey, has_months, has_status in VALIDATED_HISTORIES:
         df = read_table(spark, tables_dir, table, keep_nan=True)
         parent_keys = read_table(spark, tables_dir, parent).select(col(pkey).alias(key)).distinct()
-        orphans = df.join(parent_keys, on=key, how="left_anti")
-        checks: list[tuple[str, DataFrame, bool]] = [("orphan_parent", orphans, False)]
-        repeated = profile.repeated_rows(df)
-        checks.append(("repeated_row", repeated, True))
+        one = F.lit(1).cast("long").alias("copies")
+        checks = [("orphan_parent", df.join(parent_keys, on=key, how="left_anti").select("*", one))]
+        checks.append(("repeated_row", profile.repeated_rows(df)))
         if has_months:
             m = F.col("MONTHS_BALANCE")
-            checks.append(("month_out_of_range", df.where(m.isNull() | (m > 0) | (m < OLDEST_MONTH)), False))
+            checks.append(("month_out_of_range", df.where(m.isNull() | (m > 0) | (m < OLDEST_MONTH)).select("*", one)))
         if has_status:
             s = F.col("STATUS")
-            checks.append(("unknown_status", df.where(s.isNull() | ~s.isin(list(KNOWN_STATUSES))), False))
-        rows = df.agg(F.count(F.lit(1)).cast("long").alias("rows"))
-        for name, failing, counted in checks:
-            failing_count = failing.agg(
-                (F.coalesce(F.sum("copies"), F.lit(0)) if counted else F.count(F.lit(1))).cast("long")
-                .alias("failing_rows")
+            checks.append(("unknown_status", df.where(s.isNull() | ~s.isin(list(KNOWN_STATUSES))).select("*", one)))
+        path = output_path(spark, f"quarantine/{table}")
+        _union([f.withColumn("check_name", F.lit(name)) for name, f in checks]).write.mode("overwrite").parquet(path)
+        failing = spark.read.parquet(path).groupBy("check_name").agg(F.sum("copies").alias("n"))
+        names = spark.createDataFrame([(name,) for name, _ in checks], "check_name string")
+        rows = df.agg(F.count(F.lit(1)).alias("rows")).first()["rows"]
+        frames.append(
+            names.join(failing, "check_name", "left").select(
+                F.lit(table).alias("table_name"), "check_name",
+                F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("failing_rows"),
+                F.lit(rows).cast("long").alias("rows"),
             )
-            frames.append(
-                failing_count.unionByName(rows, allowMissingColumns=True)
-                .agg(F.max("failing_rows").alias("failing_rows"), F.max("rows").alias("rows"))
-                .select(F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), "failing_rows", "rows")
-            )
-        if quarantine:
-            bad = _union([
-                (f if counted else f.withColumn("copies", F.lit(1).cast("long"))).withColumn("check_name", F.lit(name))
-                for name, f, counted in checks
-            ])
-            bad.write.mode("overwrite").parquet(output_path(spark, f"quarantine/{table}"))
+        )
     return _union(frames)
 
 
