@@ -15,18 +15,22 @@ consume it.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskfold import __version__
 from riskfold.functions.columns import col
 from riskfold.operators.joins import fill_numeric, join_suffixed
 from riskfold.plans import bureau as bureau_jobs
 from riskfold.plans import previous as previous_jobs
 from riskfold.plans.applications import KEY, LABEL, fit_selected_application_features
-from riskfold.sources.sinks import save_table
-from riskfold.sources.tables import read_table
+from riskfold.presets import CREDIT_TABLES
+from riskfold.sources.sinks import output_path, save_table
+from riskfold.sources.tables import read_table, table_path
 
 
 @dataclass
@@ -69,16 +73,52 @@ def model_tables(spark: SparkSession, tables_dir: str, train_apps: DataFrame | N
     return ModelTables(train=train, test=test.select(*[col(c) for c in test_keep + features]), features=features)
 
 
+def stored_tables(spark: SparkSession, tables: ModelTables, prefix: str) -> ModelTables:
+    """Write the wide tables once, so fits scan stored rows instead of recomputing joins."""
+    return ModelTables(
+        train=save_table(spark, tables.train, f"{prefix}_train"),
+        test=save_table(spark, tables.test, f"{prefix}_test"),
+        features=tables.features,
+    )
+
+
+def input_signature(spark: SparkSession, tables_dir: str) -> str:
+    """Fingerprint of the inputs: library version, each table's files and row count.
+
+    Parquet answers the counts from file footers, so this costs no scan.
+    """
+    parts = [__version__]
+    for name in CREDIT_TABLES:
+        df = spark.read.parquet(table_path(tables_dir, name))
+        parts.append([name, sorted(df.inputFiles()), df.count()])
+    return hashlib.sha1(json.dumps(parts).encode()).hexdigest()
+
+
+def reusable_tables(spark: SparkSession, tables_dir: str, prefix: str, build) -> ModelTables:
+    """Stored model tables for these inputs: read back when their signature matches, else built and stored."""
+    signature = input_signature(spark, tables_dir)
+    marker = output_path(spark, f"{prefix}_signature")
+    try:
+        if spark.read.parquet(marker).first()["signature"] == signature:
+            train = spark.read.parquet(output_path(spark, f"{prefix}_train"))
+            test = spark.read.parquet(output_path(spark, f"{prefix}_test"))
+            return ModelTables(train, test, [c for c in train.columns if c not in (KEY, LABEL)])
+    except Exception:
+        pass
+    tables = stored_tables(spark, build(), prefix)
+    spark.createDataFrame([(signature,)], "signature string").write.mode("overwrite").parquet(marker)
+    return tables
+
+
 def assemble_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final train and test tables, written as ``application_train_final`` / ``_test_final``.
+    """Final train and test tables, stored as ``dataset_train`` / ``dataset_test``.
 
     Returns both, tagged by ``part``; the scoring rows have a null TARGET.
+    The scoring jobs read the same stored tables while the inputs are unchanged.
     """
-    tables = model_tables(spark, tables_dir)
-    train = save_table(spark, tables.train, "application_train_final")
-    test = save_table(spark, tables.test, "application_test_final")
-    return train.withColumn("part", F.lit("train")).unionByName(
-        test.withColumn("part", F.lit("test")), allowMissingColumns=True
+    tables = reusable_tables(spark, tables_dir, "dataset", lambda: model_tables(spark, tables_dir))
+    return tables.train.withColumn("part", F.lit("train")).unionByName(
+        tables.test.withColumn("part", F.lit("test")), allowMissingColumns=True
     )
 
 

@@ -14,8 +14,6 @@ statistics reach the Spark driver.
 
 from __future__ import annotations
 
-import hashlib
-import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,11 +27,9 @@ from riskfold.operators.evaluate import roc_auc
 from riskfold.operators.reduce import cumulative, fit_components
 from riskfold.operators.sampling import holdout_split
 from riskfold.plans.applications import KEY, LABEL, fit_application_cleaning, standardizer_columns
-from riskfold.plans.assemble import ModelTables, model_tables
-from riskfold import __version__
+from riskfold.plans.assemble import ModelTables, model_tables, reusable_tables, stored_tables
 from riskfold.presets import (
     BOOSTED_TREES,
-    CREDIT_TABLES,
     HOLDOUT_FRACTION,
     MINIBATCH,
     NETWORK_LAYERS,
@@ -43,7 +39,7 @@ from riskfold.presets import (
     SVD_COMPONENTS,
 )
 from riskfold.sources.sinks import checkpoint_dir, output_path, save_table
-from riskfold.sources.tables import read_table, table_path
+from riskfold.sources.tables import read_table
 
 MODELS = ("logistic", "logistic_pca", "logistic_svd", "random_forest", "boosted_trees", "neural_net",
           "neural_net_minibatch")
@@ -64,43 +60,6 @@ class Inputs:
         return len(self.features)
 
 
-def stored_tables(spark: SparkSession, tables: ModelTables, prefix: str) -> ModelTables:
-    """Write the wide tables once, so fits scan stored rows instead of recomputing joins."""
-    return ModelTables(
-        train=save_table(spark, tables.train, f"{prefix}_train"),
-        test=save_table(spark, tables.test, f"{prefix}_test"),
-        features=tables.features,
-    )
-
-
-def input_signature(spark: SparkSession, tables_dir: str) -> str:
-    """Fingerprint of the inputs: library version, each table's files and row count.
-
-    Parquet answers the counts from file footers, so this costs no scan.
-    """
-    parts = [__version__]
-    for name in CREDIT_TABLES:
-        df = spark.read.parquet(table_path(tables_dir, name))
-        parts.append([name, sorted(df.inputFiles()), df.count()])
-    return hashlib.sha1(json.dumps(parts).encode()).hexdigest()
-
-
-def reusable_tables(spark: SparkSession, tables_dir: str, prefix: str, build) -> ModelTables:
-    """Stored model tables for these inputs: read back when their signature matches, else built and stored."""
-    signature = input_signature(spark, tables_dir)
-    marker = output_path(spark, f"{prefix}_signature")
-    try:
-        if spark.read.parquet(marker).first()["signature"] == signature:
-            train = spark.read.parquet(output_path(spark, f"{prefix}_train"))
-            test = spark.read.parquet(output_path(spark, f"{prefix}_test"))
-            return ModelTables(train, test, [c for c in train.columns if c not in (KEY, LABEL)])
-    except Exception:
-        pass
-    tables = stored_tables(spark, build(), prefix)
-    spark.createDataFrame([(signature,)], "signature string").write.mode("overwrite").parquet(marker)
-    return tables
-
-
 def vector_inputs(tables: ModelTables, scaled: bool) -> Inputs:
     keep_test = [c for c in (KEY, LABEL) if c in tables.test.columns]
     if scaled:
@@ -159,7 +118,7 @@ def fit_and_score(name: str, inputs: Inputs) -> tuple[DataFrame, object]:
 
 def score_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Fit ``name`` on all training applicants and write one probability per applicant to score."""
-    tables = reusable_tables(spark, tables_dir, "model", lambda: model_tables(spark, tables_dir))
+    tables = reusable_tables(spark, tables_dir, "dataset", lambda: model_tables(spark, tables_dir))
     inputs = vector_inputs(tables, name in SCALED)
     scored, fitted = fit_and_score(name, inputs)
     if name == "logistic":
@@ -215,7 +174,7 @@ def score_neural_net_minibatch(spark: SparkSession, tables_dir: str) -> DataFram
 
 def training_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loss of each of the 20 epochs of the mini-batch network recipe, written as a table."""
-    tables = reusable_tables(spark, tables_dir, "model", lambda: model_tables(spark, tables_dir))
+    tables = reusable_tables(spark, tables_dir, "dataset", lambda: model_tables(spark, tables_dir))
     inputs = vector_inputs(tables, scaled=True)
     _, losses = models.fit_minibatch_network(
         inputs.train, LABEL, inputs.dimension, NETWORK_LAYERS, MINIBATCH["epochs"], MINIBATCH["batch"],
