@@ -50,6 +50,11 @@ def string_columns(df: DataFrame, exclude: tuple[str, ...] | list[str] = ()) ->
     return [f.name for f in df.schema.fields if is_string(f.dataType) and f.name not in exclude]
 
 
+def columns_by_name(df: DataFrame, substrings: list[str]) -> list[str]:
+    """Columns whose name contains any of the substrings, case-sensitively, in table order."""
+    return [c for c in df.columns if any(s in c for s in substrings)]
+
+
 def is_missing(name: str, dtype: T.DataType) -> Column:
     """True where a value is null, or NaN in a floating-point column."""
     c = col(name)

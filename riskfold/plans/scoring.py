@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskfold.functions.columns import col
 from riskfold.operators import models
@@ -255,3 +256,26 @@ def truncated_svd(spark: SparkSession, tables_dir: str, k: int = SVD_COMPONENTS)
     top = comps.ratios[: min(k, len(cols))]
     rows = [(i + 1, float(np.sqrt(max(0.0, n * r * trace)))) for i, r in enumerate(top)]
     return spark.createDataFrame(rows, "component int, singular_value double")
+
+
+# ---------------------------------------------------------------------------
+# Prediction files
+
+PREDICTION_SCHEMA = T.StructType([
+    T.StructField("SK_ID_CURR", T.LongType(), True), T.StructField("TARGET", T.DoubleType(), True),
+])
+
+
+def predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The logistic predictions as a headed CSV file ``(SK_ID_CURR, TARGET)``, read back with types.
+
+    This is the file form handed over for scoring outside Spark; reading it
+    back checks the round trip.
+    """
+    from riskfold.sources.sinks import write_csv
+    from riskfold.sources.tables import read_csv
+
+    scored = score_logistic(spark, tables_dir)
+    path = output_path(spark, "predictions_logistic_csv")
+    write_csv(scored.select(col(KEY), F.col("TARGET").cast("double").alias("TARGET")), path)
+    return read_csv(spark, path, schema=PREDICTION_SCHEMA)

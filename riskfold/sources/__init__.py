@@ -7,11 +7,12 @@ from riskfold.sources.sinks import (
     write_csv,
     write_predictions,
 )
-from riskfold.sources.tables import read_csv, read_table, read_tables, table_path
+from riskfold.sources.tables import read_columns, read_csv, read_table, read_tables, table_path
 
 __all__ = [
     "checkpoint_dir",
     "output_path",
+    "read_columns",
     "read_csv",
     "read_table",
     "read_tables",

@@ -34,6 +34,11 @@ def read_table(
     return df if keep_nan else nan_to_null(df)
 
 
+def read_columns(spark: SparkSession, tables_dir: str, name: str, columns: list[str]) -> DataFrame:
+    """Only the named columns of a table; the scan reads nothing else."""
+    return read_table(spark, tables_dir, name).select(*[col(c) for c in columns])
+
+
 def read_tables(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 

@@ -92,3 +92,22 @@ def test_network_bytes_round_trip():
 def test_holdout_auc_of_logistic_beats_chance(spark, data_dir):
     out = scoring.compare_models(spark, data_dir, names=("logistic",)).toPandas()
     assert out["auc"].iloc[0] >= 0.62
+
+
+def test_predictions_csv_round_trip(spark, small_dir):
+    from riskfold.sources.sinks import output_path
+    back = scoring.predictions_csv(spark, small_dir).toPandas().sort_values("SK_ID_CURR").reset_index(drop=True)
+    stored = spark.read.parquet(output_path(spark, "predictions_logistic")).toPandas()
+    stored = stored.sort_values("SK_ID_CURR").reset_index(drop=True)
+    assert back["SK_ID_CURR"].tolist() == stored["SK_ID_CURR"].tolist()
+    assert np.allclose(back["TARGET"], stored["TARGET"], rtol=0, atol=1e-15)
+
+
+def test_csv_reader_normalises_missing_tokens(spark, tmp_path):
+    from riskfold.sources.tables import read_csv
+    # Made-up rows: the usual missing-value tokens in a text and a number column.
+    path = tmp_path / "t.csv"
+    path.write_text("k,s,x\n1,NA,1.5\n2,,NaN\n3,a,\n4,N/A,2\n")
+    out = read_csv(spark, str(path)).orderBy("k").toPandas()
+    assert out["s"].isna().tolist() == [True, True, False, True]
+    assert out["x"].isna().tolist() == [False, True, True, False]
