@@ -1,10 +1,11 @@
 """Ordered running totals without a single-partition window.
 
 A global ``Window.orderBy`` moves every row into one task.  Instead, rows are
-cut into value-range buckets whose bounds come from an approximate quantile
-sketch; each bucket is ordered on its own, and a small table of per-bucket
-totals supplies each bucket's starting offset.  The bucket count grows with
-the data (about ``bucket_rows`` rows per bucket), so tasks stay bounded.
+range-partitioned into ordered buckets (bounds sampled by Spark's range
+partitioner); each bucket is ordered on its own, and a small table of
+per-bucket totals supplies each bucket's starting offset.  The bucket count
+grows with the data (about ``bucket_rows`` rows per bucket), so tasks stay
+bounded.
 
 Used for 0-based row numbers in key order, exact ROC AUC and label codes.
 """
@@ -13,38 +14,31 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.columns import col
+from riskfold.sources.sinks import checkpoint_dir
 
 BUCKET_ROWS = 2_000_000
 
 
-def _bucket_column(df: DataFrame, order_col: str, part_cols: list[str], bucket_rows: int
-                   ) -> tuple[DataFrame, Column]:
-    if part_cols:
-        counts = df.groupBy(*[col(p) for p in part_cols]).count()
-        largest = counts.agg(F.max("count")).first()[0] or 0
-    else:
-        largest = df.count()
-    buckets = max(1, math.ceil(largest / bucket_rows))
+def _bucketed(df: DataFrame, order_col: str, part_cols: list[str], bucket_rows: int) -> DataFrame:
+    """``df`` with ``__bucket``: ordered value ranges of about ``bucket_rows`` rows each.
+
+    Spark's range partitioner samples the sort keys for bounds and places each
+    row by binary search; the partition number becomes the bucket, and a
+    reliable checkpoint on the shared checkpoint folder fixes it for the
+    passes that follow.  Buckets follow ``(part..., order)`` order, so within
+    one group they are ordered by value.
+    """
+    rows = df.count()
+    buckets = max(1, math.ceil(rows / bucket_rows))
     if buckets == 1:
-        return df, F.lit(0)
-    fractions = [i / buckets for i in range(1, buckets)]
-    accuracy = max(10_000, 20 * buckets)
-    sketch = F.percentile_approx(col(order_col), fractions, accuracy).alias("__bounds")
-    if part_cols:
-        bounds = df.groupBy(*[col(p) for p in part_cols]).agg(sketch)
-        # One bound array per group: groups x buckets values, small by construction.
-        df = df.join(F.broadcast(bounds), on=part_cols, how="left")
-        bound_col = F.col("__bounds")
-    else:
-        values = df.agg(sketch).first()[0]
-        bound_col = F.array(*[F.lit(v) for v in values])
-        df = df.withColumn("__bounds", bound_col)
-    bucket = F.size(F.filter(F.col("__bounds"), lambda b: b < col(order_col)))
-    return df, bucket
+        return df.withColumn("__bucket", F.lit(0))
+    checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(buckets, *[col(p) for p in part_cols], col(order_col))
+    return ranged.withColumn("__bucket", F.spark_partition_id()).checkpoint(eager=True)
 
 
 def prefix_sums(
@@ -60,12 +54,12 @@ def prefix_sums(
     order values are taken in an arbitrary but fixed order.
     """
     part_cols = list(part_cols or [])
-    with_bounds, bucket = _bucket_column(df, order_col, part_cols, bucket_rows)
-    data = with_bounds.withColumn("__bucket", bucket).drop("__bounds")
+    data = _bucketed(df, order_col, part_cols, bucket_rows)
     keys = part_cols + ["__bucket"]
     totals = data.groupBy(*[col(k) for k in keys]).agg(
         *[F.sum(col(v)).alias(f"__tot_{i}") for i, v in enumerate(value_cols)]
     )
+    # One row per (group, bucket): ordering the bucket totals in a window is cheap.
     over_buckets = Window.partitionBy(*[col(p) for p in part_cols]).orderBy("__bucket").rowsBetween(
         Window.unboundedPreceding, -1
     )
