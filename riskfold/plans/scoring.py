@@ -34,6 +34,7 @@ from riskfold.presets import (
     HOLDOUT_FRACTION,
     MINIBATCH,
     NETWORK_LAYERS,
+    NETWORK_MAX_ITER,
     PCA_VARIANCE,
     RANDOM_FOREST,
     SEED,
@@ -106,7 +107,7 @@ def fit_and_score(name: str, inputs: Inputs) -> tuple[DataFrame, object]:
                                          BOOSTED_TREES["colsample"], SEED)
         return models.score(model, test, KEY), model
     if name == "neural_net":
-        model = models.fit_network(train, LABEL, inputs.dimension, NETWORK_LAYERS, SEED)
+        model = models.fit_network(train, LABEL, inputs.dimension, NETWORK_LAYERS, SEED, NETWORK_MAX_ITER)
         return models.score(model, test, KEY), model
     if name == "neural_net_minibatch":
         net, losses = models.fit_minibatch_network(

@@ -187,4 +187,6 @@ BOOSTED_TREES = {"rounds": 500, "rate": 0.05, "max_depth": 6, "subsample": 0.8,
 PCA_VARIANCE = 0.95
 SVD_COMPONENTS = 50
 NETWORK_LAYERS = (128, 64, 32)
+# L-BFGS iterations of the feed-forward network; longer unregularised runs overfit.
+NETWORK_MAX_ITER = 20
 MINIBATCH = {"epochs": 20, "batch": 512, "rate": 0.001, "dropout": 0.3}
