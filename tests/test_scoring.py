@@ -89,9 +89,11 @@ def test_network_bytes_round_trip():
     assert all(np.array_equal(a, b) for a, b in zip(net.params(), back.params()))
 
 
-def test_holdout_auc_of_logistic_beats_chance(spark, data_dir):
-    out = scoring.compare_models(spark, data_dir, names=("logistic",)).toPandas()
-    assert out["auc"].iloc[0] >= 0.62
+@pytest.mark.parametrize("name,floor", [("logistic", 0.62), ("random_forest", 0.62), ("neural_net", 0.6)])
+def test_holdout_auc_reaches_its_floor(spark, data_dir, name, floor):
+    out = scoring.compare_models(spark, data_dir, names=(name,)).toPandas()
+    assert out["holdout_rows"].iloc[0] > 1000
+    assert out["auc"].iloc[0] >= floor
 
 
 def test_predictions_csv_round_trip(spark, small_dir):
