@@ -198,19 +198,24 @@ class Network:
         return loss
 
 
-def _average(nets: list[tuple[Network, int]]) -> Network:
-    total = sum(n for _, n in nets)
-    first = nets[0][0]
+def _weighted(blob: bytes, rows: int, loss_sum: float, batches: int) -> tuple:
+    """One partition's copy as row-weighted sums, ready to be added to others."""
+    net = Network.from_bytes(blob)
+    return ([p * rows for p in net.params()], [m * rows for m in net.m], [v * rows for v in net.v],
+            rows, loss_sum, batches, net.step, len(net.weights))
 
-    def avg(get):
-        return [sum(get(net)[j] * (n / total) for net, n in nets) for j in range(len(get(first)))]
 
-    out = Network(list(first.weights), list(first.biases))
-    out.set_params(avg(lambda net: net.params()))
-    out.m = avg(lambda net: net.m)
-    out.v = avg(lambda net: net.v)
-    out.step = max(net.step for net, _ in nets)
-    return out
+def _add(a: tuple, b: tuple) -> tuple:
+    return ([x + y for x, y in zip(a[0], b[0])], [x + y for x, y in zip(a[1], b[1])],
+            [x + y for x, y in zip(a[2], b[2])], a[3] + b[3], a[4] + b[4], a[5] + b[5], max(a[6], b[6]), a[7])
+
+
+def _averaged(total: tuple) -> tuple[Network, float]:
+    """The row-weighted mean network and the epoch's mean batch loss."""
+    params, m, v, rows, loss_sum, batches, step, layers = total
+    mean = [p / rows for p in params]
+    net = Network(mean[:layers], mean[layers:], [x / rows for x in m], [x / rows for x in v], step)
+    return net, loss_sum / max(1, batches)
 
 
 def fit_minibatch_network(
@@ -268,10 +273,14 @@ def fit_minibatch_network(
             yield pd.DataFrame({"blob": [local.to_bytes()], "loss_sum": [total], "batches": [count],
                                 "rows": [len(y)]})
 
-        results = data.mapInPandas(run, "blob binary, loss_sum double, batches long, rows long").collect()
+        copies = data.mapInPandas(run, "blob binary, loss_sum double, batches long, rows long")
+        # Copies are summed in a tree across executors; the driver receives one model.
+        total = copies.rdd.map(
+            lambda r: _weighted(bytes(r["blob"]), int(r["rows"]), float(r["loss_sum"]), int(r["batches"]))
+        ).treeReduce(_add, depth=2)
         shared.unpersist()
-        net = _average([(Network.from_bytes(bytes(r["blob"])), int(r["rows"])) for r in results])
-        losses.append(sum(r["loss_sum"] for r in results) / max(1, sum(r["batches"] for r in results)))
+        net, loss = _averaged(total)
+        losses.append(loss)
     data.unpersist()
     return net, losses
 
