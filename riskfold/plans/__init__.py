@@ -1,0 +1,5 @@
+"""End-to-end jobs, each a function of ``(spark, tables_dir)`` returning a DataFrame.
+
+``profiling``, ``cleaning``, ``bureau``, ``previous``, ``applications``,
+``selected``, ``assemble`` and ``scoring``.
+"""

@@ -1,0 +1 @@
+"""Incremental jobs on file streams: ``lateness``, ``bureau`` and ``scoring``; ``changes`` holds their sink tables."""
