@@ -58,6 +58,17 @@ def credit_status(balance: DataFrame) -> DataFrame:
     )
 
 
+def delinquency_by_month(balance: DataFrame) -> DataFrame:
+    """Per reported month: status rows, late rows (severity above 0) and their share."""
+    sev = status_severity(F.col("STATUS"))
+    per_month = balance.groupBy("MONTHS_BALANCE").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(sev > 0).alias("late_rows"),
+        F.countDistinct("SK_ID_BUREAU").alias("credits"),
+    )
+    return per_month.select("MONTHS_BALANCE", "credits", "rows", "late_rows",
+                            (F.col("late_rows") / F.col("rows")).alias("late_share"))
+
+
 def credit_delays(balance: DataFrame) -> DataFrame:
     """Per credit: ``max_delay``, ``avg_delay`` and ``unpaid_ratio`` over all its monthly rows."""
     sev = status_severity(F.col("STATUS"))
@@ -110,6 +121,11 @@ def credit_status_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return credit_status(read_table(spark, tables_dir, "bureau_balance"))
 
 
+def monthly_delinquency_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How delinquency evolves toward the application month, across all reported credits."""
+    return delinquency_by_month(read_table(spark, tables_dir, "bureau_balance"))
+
+
 def bureau_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bureau features table, written under the result-table root and read back."""
     bureau = read_table(spark, tables_dir, "bureau")
@@ -178,6 +194,13 @@ FROM filled f LEFT JOIN per_credit p USING (SK_ID_BUREAU)
 GROUP BY f.SK_ID_CURR
 """
 
+MONTHLY_DELINQUENCY_TREND_SQL = f"""
+SELECT MONTHS_BALANCE, count(DISTINCT SK_ID_BUREAU) AS credits, count(*) AS rows,
+       count(*) FILTER (WHERE {SEVERITY_SQL} > 0) AS late_rows,
+       (count(*) FILTER (WHERE {SEVERITY_SQL} > 0))::DOUBLE / count(*) AS late_share
+FROM bureau_balance GROUP BY MONTHS_BALANCE
+"""
+
 ATTACH_LABEL_BUREAU_SQL = """
 SELECT b.SK_ID_BUREAU, b.SK_ID_CURR, t.TARGET
 FROM bureau b JOIN application_train t ON b.SK_ID_CURR = t.SK_ID_CURR

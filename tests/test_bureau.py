@@ -28,3 +28,8 @@ def test_credit_status_match_sql(spark, tables):
 
 def test_attach_label_match_sql(spark, tables):
     check(bureau.attach_label_bureau(spark, tables), tables, bureau.ATTACH_LABEL_BUREAU_SQL, ["SK_ID_BUREAU"])
+
+
+def test_monthly_delinquency_trend_matches_sql(spark, tables):
+    check(bureau.monthly_delinquency_trend(spark, tables), tables, bureau.MONTHLY_DELINQUENCY_TREND_SQL,
+          ["MONTHS_BALANCE"])
