@@ -28,10 +28,17 @@ def local_session(cores: int = 8, app: str = "riskfold", memory: str = "8g") ->
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if not spark.sparkContext.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None):
-        # Local runs only: a fresh scratch folder stands in for the cluster's shared one.
-        scratch = tempfile.mkdtemp(prefix="riskfold-")
-        spark.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-        if not spark.conf.get("riskfold.tables.dir", None):
-            spark.conf.set("riskfold.tables.dir", f"{scratch}/tables")
+    # Local runs only: fresh scratch folders stand in for the cluster's shared ones,
+    # each only where the session names none.
+    scratch = None
+    if not spark.sparkContext.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            spark.sparkContext.setCheckpointDir(configured)
+        else:
+            scratch = tempfile.mkdtemp(prefix="riskfold-")
+            spark.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
+    if not spark.conf.get("riskfold.tables.dir", None):
+        scratch = scratch or tempfile.mkdtemp(prefix="riskfold-")
+        spark.conf.set("riskfold.tables.dir", f"{scratch}/tables")
     return spark
