@@ -42,9 +42,5 @@ def fit_components(df: DataFrame, dimension: int, input_col: str = "features", k
     return Components(model=model, ratios=[float(v) for v in model.explainedVariance.toArray()])
 
 
-def explained_ratios(df: DataFrame, dimension: int, input_col: str = "features") -> list[float]:
-    return fit_components(df, dimension, input_col).ratios
-
-
 def cumulative(ratios: list[float]) -> list[float]:
     return np.cumsum(np.asarray(ratios, dtype=float)).tolist()

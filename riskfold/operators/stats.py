@@ -77,14 +77,6 @@ def column_modes(df: DataFrame, columns: list[str]) -> dict[str, str | None]:
     return {c: found.get(c) for c in columns}
 
 
-def modes_frame(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``(column_name, mode)`` as a DataFrame, for jobs that keep it distributed."""
-    counts = value_counts_long(df, columns)
-    return counts.groupBy("column_name").agg(
-        F.min_by("value", F.struct((-F.col("rows")).alias("neg_rows"), F.col("value"))).alias("mode")
-    )
-
-
 # ---------------------------------------------------------------------------
 # Exact medians
 

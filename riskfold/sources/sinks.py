@@ -8,7 +8,6 @@ name shared storage, so any executor can read what another wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskfold.functions.columns import col
 
@@ -64,7 +63,3 @@ def write_predictions(
     scored.select(col(id_col), col(score_col).cast("double").alias("TARGET")).write.mode(
         "overwrite"
     ).parquet(path)
-
-
-def predictions_frame(scored: DataFrame, id_col: str, score_col: str) -> DataFrame:
-    return scored.select(col(id_col).alias("SK_ID_CURR"), F.col(score_col).cast("double").alias("TARGET"))
