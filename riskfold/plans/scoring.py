@@ -14,6 +14,8 @@ statistics reach the Spark driver.
 
 from __future__ import annotations
 
+import hashlib
+import json
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,7 +30,7 @@ from riskfold.operators.evaluate import roc_auc
 from riskfold.operators.reduce import cumulative, fit_components
 from riskfold.operators.sampling import holdout_split
 from riskfold.plans.applications import KEY, LABEL, fit_application_cleaning, standardizer_columns
-from riskfold.plans.assemble import ModelTables, model_tables, reusable_tables, stored_tables
+from riskfold.plans.assemble import ModelTables, input_signature, model_tables, reusable_tables, stored_tables
 from riskfold.presets import (
     BOOSTED_TREES,
     HOLDOUT_FRACTION,
@@ -74,8 +76,36 @@ def vector_inputs(tables: ModelTables, scaled: bool) -> Inputs:
                   tables.features, scaler)
 
 
-def fit_and_score(name: str, inputs: Inputs) -> tuple[DataFrame, object]:
-    """Fit model ``name`` on the training rows; return ``(SK_ID_CURR, TARGET)`` scores and the model."""
+def kept_boosted_trees(train: DataFrame, progress: str | None):
+    """Boosted trees, fitted once per ``progress`` key and kept.
+
+    A completed fit is saved under ``progress`` before it is used, so a job
+    stopped while scoring or writing resumes from the saved model.  Within a
+    fit, lineage is checkpointed every ten rounds on the shared folder, which
+    survives lost executors; a fit stopped part-way starts again from round 0.
+    """
+    from pyspark.ml.classification import GBTClassificationModel
+
+    spark = train.sparkSession
+    checkpoint_dir(spark)
+    if progress is not None:
+        try:
+            return GBTClassificationModel.load(progress)
+        except Exception:
+            pass
+    model = models.fit_boosted_trees(train, LABEL, BOOSTED_TREES["rounds"], BOOSTED_TREES["rate"],
+                                     BOOSTED_TREES["max_depth"], BOOSTED_TREES["subsample"],
+                                     BOOSTED_TREES["colsample"], SEED)
+    if progress is not None:
+        model.write().overwrite().save(progress)
+    return model
+
+
+def fit_and_score(name: str, inputs: Inputs, progress: str | None = None) -> tuple[DataFrame, object]:
+    """Fit model ``name`` on the training rows; return ``(SK_ID_CURR, TARGET)`` scores and the model.
+
+    ``progress`` names where a long fit keeps its completed model (boosting only).
+    """
     train, test = inputs.train, inputs.test
     if name == "logistic":
         model = models.fit_logistic(train, LABEL)
@@ -101,10 +131,7 @@ def fit_and_score(name: str, inputs: Inputs) -> tuple[DataFrame, object]:
                                          RANDOM_FOREST["max_depth"], SEED, weight_col="weight")
         return models.score(model, test, KEY), model
     if name == "boosted_trees":
-        checkpoint_dir(train.sparkSession)
-        model = models.fit_boosted_trees(train, LABEL, BOOSTED_TREES["rounds"], BOOSTED_TREES["rate"],
-                                         BOOSTED_TREES["max_depth"], BOOSTED_TREES["subsample"],
-                                         BOOSTED_TREES["colsample"], SEED)
+        model = kept_boosted_trees(train, progress)
         return models.score(model, test, KEY), model
     if name == "neural_net":
         model = models.fit_network(train, LABEL, inputs.dimension, NETWORK_LAYERS, SEED, NETWORK_MAX_ITER)
@@ -122,7 +149,7 @@ def score_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Fit ``name`` on all training applicants and write one probability per applicant to score."""
     tables = reusable_tables(spark, tables_dir, "dataset", lambda: model_tables(spark, tables_dir))
     inputs = vector_inputs(tables, name in SCALED)
-    scored, fitted = fit_and_score(name, inputs)
+    scored, fitted = fit_and_score(name, inputs, progress_path(spark, tables_dir, name, "all"))
     if name == "logistic":
         save_logistic(spark, fitted, inputs)
     if name == "neural_net_minibatch":
@@ -130,6 +157,13 @@ def score_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return save_table(spark, scored, f"predictions_{name}")
 
 
+def progress_path(spark: SparkSession, tables_dir: str, name: str, part: str) -> str:
+    """Where a fit of ``name`` on these inputs keeps its completed model."""
+    settings = json.dumps([name, part, BOOSTED_TREES, SEED], sort_keys=True)
+    key = hashlib.sha1((input_signature(spark, tables_dir) + settings).encode()).hexdigest()[:20]
+    return output_path(spark, f"models/{name}/{key}")
+
+
 def save_logistic(spark: SparkSession, model, inputs: Inputs) -> str:
     """Keep the fitted model and its scaler (feature order, means, scales) for later scoring."""
     root = output_path(spark, "models/logistic")
@@ -200,7 +234,7 @@ def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
         scaled = name in SCALED
         if scaled not in cache:
             cache[scaled] = vector_inputs(tables, scaled)
-        scored, _ = fit_and_score(name, cache[scaled])
+        scored, _ = fit_and_score(name, cache[scaled], progress_path(spark, tables_dir, name, "holdout"))
         stored = save_table(spark, scored, f"holdout_scores_{name}")
         frames.append(stored.select(KEY, F.col("TARGET").alias("score")).join(labels, KEY)
                       .withColumn("model", F.lit(name)))

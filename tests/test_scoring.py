@@ -113,3 +113,23 @@ def test_csv_reader_normalises_missing_tokens(spark, tmp_path):
     out = read_csv(spark, str(path)).orderBy("k").toPandas()
     assert out["s"].isna().tolist() == [True, True, False, True]
     assert out["x"].isna().tolist() == [False, True, True, False]
+
+
+def test_completed_boosting_fit_is_kept(spark, tmp_path):
+    # Made-up rows with a planted signal; a short fit stands in for the 500 rounds.
+    from pyspark.ml.functions import array_to_vector
+
+    from riskfold.plans import scoring as S
+    rows = [(i, float(i % 3 == 0), [float(i % 3 == 0) + 0.1 * (i % 7), float(i % 5)]) for i in range(200)]
+    df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET double, x array<double>")
+    df = df.select("SK_ID_CURR", "TARGET", array_to_vector("x").alias("features"))
+    saved = dict(S.BOOSTED_TREES)
+    S.BOOSTED_TREES.update(rounds=3)
+    try:
+        first = S.kept_boosted_trees(df, str(tmp_path / "gbt"))
+        again = S.kept_boosted_trees(df, str(tmp_path / "gbt"))
+    finally:
+        S.BOOSTED_TREES.clear()
+        S.BOOSTED_TREES.update(saved)
+    assert again.toDebugString == first.toDebugString
+    assert again.getNumTrees == 3
