@@ -47,7 +47,9 @@ def column_means(df: DataFrame, columns: list[str]) -> dict[str, float | None]:
     """Mean of the non-missing values of each column (null when it has none)."""
     if not columns:
         return {}
-    row = df.selectExpr(*[f"avg(CAST({quote(c)} AS DOUBLE)) AS a{i}" for i, c in enumerate(columns)]).first()
+    row = df.selectExpr(*[
+        f"avg(nanvl(CAST({quote(c)} AS DOUBLE), CAST(NULL AS DOUBLE))) AS a{i}" for i, c in enumerate(columns)
+    ]).first()
     return {c: (None if row[f"a{i}"] is None else float(row[f"a{i}"])) for i, c in enumerate(columns)}
 
 
@@ -97,7 +99,7 @@ class _Bracket:
     found: dict[int, float] = field(default_factory=dict)
 
     def inside(self, v: Column) -> Column:
-        cond = v.isNotNull()
+        cond = v.isNotNull() & ~F.isnan(v)
         if self.lo is not None:
             cond = cond & ((v > F.lit(self.lo)) | ((v == F.lit(self.lo)) if self.lo_incl else F.lit(False)))
         if self.hi is not None:
@@ -130,7 +132,7 @@ def exact_medians(
     if present is not None and all(c in present for c in columns):
         counts = {n: present[c] for c, n in zip(columns, names)}
     else:
-        counts = data.agg(*[F.count(F.col(n)).alias(n) for n in names]).first()
+        counts = data.agg(*[F.count_if(F.col(n).isNotNull() & ~F.isnan(F.col(n))).alias(n) for n in names]).first()
     state: dict[str, _Bracket] = {}
     for n in names:
         total = int(counts[n])

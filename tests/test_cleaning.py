@@ -94,3 +94,12 @@ def test_sketch_medians_within_rank_error(spark, small_dir):
         n = len(vals)
         lo, hi = np.searchsorted(vals, r["median"], "left"), np.searchsorted(vals, r["median"], "right")
         assert lo - 0.01 * n <= 0.5 * n <= hi + 0.01 * n, (r.table_name, r.column_name)
+
+
+def test_statistics_skip_nan_in_unnormalised_frames(spark):
+    from riskfold.operators.stats import column_means
+    # Made-up column holding NaN next to real values.
+    df = spark.createDataFrame([(1.0,), (float("nan"),), (3.0,), (None,), (10.0,)], "x double")
+    assert column_means(df, ["x"]) == {"x": pytest.approx(14.0 / 3)}
+    assert exact_medians(df, ["x"]) == {"x": 3.0}
+    assert exact_medians(df, ["x"], collect_limit=1, accuracy=50) == {"x": 3.0}
