@@ -30,7 +30,7 @@ from riskfold.operators.evaluate import roc_auc
 from riskfold.operators.reduce import cumulative, fit_components
 from riskfold.operators.sampling import holdout_split
 from riskfold.plans.applications import KEY, LABEL, fit_application_cleaning, standardizer_columns
-from riskfold.plans.assemble import ModelTables, input_signature, model_tables, reusable_tables, stored_tables
+from riskfold.plans.assemble import ModelTables, input_signature, model_tables, reusable_tables
 from riskfold.presets import (
     BOOSTED_TREES,
     HOLDOUT_FRACTION,

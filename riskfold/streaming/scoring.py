@@ -24,8 +24,8 @@ from riskfold.plans.applications import (
     selected_features_from_json,
     selected_features_to_json,
 )
-from riskfold.plans.assemble import ModelTables, history_features, join_features
-from riskfold.plans.scoring import save_logistic, stored_tables, vector_inputs
+from riskfold.plans.assemble import ModelTables, history_features, join_features, stored_tables
+from riskfold.plans.scoring import save_logistic, vector_inputs
 from riskfold.operators.models import fit_logistic
 from riskfold.presets import TABLE_SCHEMAS
 from riskfold.sources.sinks import output_path, save_table
