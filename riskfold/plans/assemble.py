@@ -15,8 +15,6 @@ consume it.
 
 from __future__ import annotations
 
-import hashlib
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +27,8 @@ from riskfold.plans import bureau as bureau_jobs
 from riskfold.plans import previous as previous_jobs
 from riskfold.plans.applications import KEY, LABEL, fit_selected_application_features
 from riskfold.presets import CREDIT_TABLES
-from riskfold.sources.sinks import output_path, save_table
-from riskfold.sources.tables import read_table, table_path
+from riskfold.sources.sinks import input_signature, save_table, stored_for_inputs
+from riskfold.sources.tables import read_table
 
 
 @dataclass
@@ -82,32 +80,19 @@ def stored_tables(spark: SparkSession, tables: ModelTables, prefix: str) -> Mode
     )
 
 
-def input_signature(spark: SparkSession, tables_dir: str) -> str:
-    """Fingerprint of the inputs: library version, each table's files and row count.
-
-    Parquet answers the counts from file footers, so this costs no scan.
-    """
-    parts = [__version__]
-    for name in CREDIT_TABLES:
-        df = spark.read.parquet(table_path(tables_dir, name))
-        parts.append([name, sorted(df.inputFiles()), df.count()])
-    return hashlib.sha1(json.dumps(parts).encode()).hexdigest()
-
-
 def reusable_tables(spark: SparkSession, tables_dir: str, prefix: str, build) -> ModelTables:
     """Stored model tables for these inputs: read back when their signature matches, else built and stored."""
-    signature = input_signature(spark, tables_dir)
-    marker = output_path(spark, f"{prefix}_signature")
-    try:
-        if spark.read.parquet(marker).first()["signature"] == signature:
-            train = spark.read.parquet(output_path(spark, f"{prefix}_train"))
-            test = spark.read.parquet(output_path(spark, f"{prefix}_test"))
-            return ModelTables(train, test, [c for c in train.columns if c not in (KEY, LABEL)])
-    except Exception:
-        pass
-    tables = stored_tables(spark, build(), prefix)
-    spark.createDataFrame([(signature,)], "signature string").write.mode("overwrite").parquet(marker)
-    return tables
+    signature = input_signature(spark, tables_dir, CREDIT_TABLES, __version__)
+    built: dict[str, ModelTables] = {}
+
+    def part(side: str) -> DataFrame:
+        if not built:
+            built["tables"] = build()
+        return getattr(built["tables"], side)
+
+    train = stored_for_inputs(spark, f"{prefix}_train", signature, lambda: part("train"))
+    test = stored_for_inputs(spark, f"{prefix}_test", signature, lambda: part("test"))
+    return ModelTables(train, test, [c for c in train.columns if c not in (KEY, LABEL)])
 
 
 def assemble_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

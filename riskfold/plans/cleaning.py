@@ -17,7 +17,8 @@ from riskfold.functions.columns import col, is_numeric, is_string
 from riskfold.operators.impute import Cleaning, fit_cleaning
 from riskfold.operators.stats import missing_counts
 from riskfold.presets import HISTORY_TABLES, MAX_NULL_RATIO, TABLE_SCHEMAS
-from riskfold.sources.sinks import save_table
+from riskfold import __version__
+from riskfold.sources.sinks import input_signature, stored_for_inputs
 from riskfold.sources.tables import read_table
 
 FILL_SCHEMA = "table_name string, column_name string, fill_number double, fill_text string"
@@ -71,21 +72,22 @@ def clean_history(df: DataFrame) -> tuple[DataFrame, Cleaning]:
 
 
 def cleaned_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    cleaned, _ = clean_history(read_table(spark, tables_dir, table))
-    return cleaned
+    """The cleaned history, stored as ``<table>_cleaned``; reused while its input is unchanged."""
+    signature = input_signature(spark, tables_dir, (table,), __version__)
+    return stored_for_inputs(spark, f"{table}_cleaned", signature,
+                             lambda: clean_history(read_table(spark, tables_dir, table))[0])
 
 
 def clean_pos_cash_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return save_table(spark, cleaned_table(spark, tables_dir, "pos_cash_balance"), "pos_cash_balance_cleaned")
+    return cleaned_table(spark, tables_dir, "pos_cash_balance")
 
 
 def clean_credit_card_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return save_table(spark, cleaned_table(spark, tables_dir, "credit_card_balance"), "credit_card_balance_cleaned")
+    return cleaned_table(spark, tables_dir, "credit_card_balance")
 
 
 def clean_installments_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return save_table(spark, cleaned_table(spark, tables_dir, "installments_payments"),
-                      "installments_payments_cleaned")
+    return cleaned_table(spark, tables_dir, "installments_payments")
 
 
 def fit_application_cleaning(train: DataFrame) -> Cleaning:

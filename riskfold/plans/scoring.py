@@ -30,9 +30,11 @@ from riskfold.operators.evaluate import roc_auc
 from riskfold.operators.reduce import cumulative, fit_components
 from riskfold.operators.sampling import holdout_split
 from riskfold.plans.applications import KEY, LABEL, fit_application_cleaning, standardizer_columns
-from riskfold.plans.assemble import ModelTables, input_signature, model_tables, reusable_tables
+from riskfold.plans.assemble import ModelTables, model_tables, reusable_tables
+from riskfold import __version__
 from riskfold.presets import (
     BOOSTED_TREES,
+    CREDIT_TABLES,
     HOLDOUT_FRACTION,
     MINIBATCH,
     NETWORK_LAYERS,
@@ -42,7 +44,7 @@ from riskfold.presets import (
     SEED,
     SVD_COMPONENTS,
 )
-from riskfold.sources.sinks import checkpoint_dir, output_path, save_table
+from riskfold.sources.sinks import checkpoint_dir, input_signature, output_path, save_table
 from riskfold.sources.tables import read_table
 
 MODELS = ("logistic", "logistic_pca", "logistic_svd", "random_forest", "boosted_trees", "neural_net",
@@ -160,7 +162,8 @@ def score_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def progress_path(spark: SparkSession, tables_dir: str, name: str, part: str) -> str:
     """Where a fit of ``name`` on these inputs keeps its completed model."""
     settings = json.dumps([name, part, BOOSTED_TREES, SEED], sort_keys=True)
-    key = hashlib.sha1((input_signature(spark, tables_dir) + settings).encode()).hexdigest()[:20]
+    signature = input_signature(spark, tables_dir, CREDIT_TABLES, __version__)
+    key = hashlib.sha1((signature + settings).encode()).hexdigest()[:20]
     return output_path(spark, f"models/{name}/{key}")
 
 

@@ -7,6 +7,10 @@ name shared storage, so any executor can read what another wrote.
 
 from __future__ import annotations
 
+import hashlib
+import json
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskfold.functions.columns import col
@@ -51,6 +55,31 @@ def save_table(spark: SparkSession, df: DataFrame, name: str, partitions: int |
     return spark.read.parquet(path)
 
 
+def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...], version: str) -> str:
+    """Fingerprint of inputs: a version string, each table's files and row count.
+
+    Parquet answers the counts from file footers, so this costs no scan.
+    """
+    parts: list = [version]
+    for name in names:
+        df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+        parts.append([name, sorted(df.inputFiles()), df.count()])
+    return hashlib.sha1(json.dumps(parts).encode()).hexdigest()
+
+
+def stored_for_inputs(spark: SparkSession, name: str, signature: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The result table ``name`` when it was stored from inputs with this signature; else built and stored."""
+    marker = output_path(spark, f"{name}_signature")
+    try:
+        if spark.read.parquet(marker).first()["signature"] == signature:
+            return spark.read.parquet(output_path(spark, name))
+    except Exception:
+        pass
+    stored = save_table(spark, build(), name)
+    spark.createDataFrame([(signature,)], "signature string").write.mode("overwrite").parquet(marker)
+    return stored
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Headed CSV files, replacing earlier output at ``path``."""
     df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
