@@ -112,7 +112,9 @@ def fit_standardizer(df: DataFrame, columns: list[str]) -> Standardizer:
     means = {c: mrow[f"m{i}"] for i, c in enumerate(columns)}
     srow = df.agg(
         *[F.stddev_pop(F.coalesce(col(c).cast("double"), F.lit(means[c]))).alias(f"s{i}")
-          for i, c in enumerate(columns)]
+          for i, c in enumerate(columns)],
+        # Rounding can give a constant column a tiny deviation, so equal extremes decide.
+        *[(F.min(col(c)) < F.max(col(c))).alias(f"v{i}") for i, c in enumerate(columns)],
     ).first()
-    stds = {c: (float(srow[f"s{i}"]) if srow[f"s{i}"] is not None else 0.0) for i, c in enumerate(columns)}
+    stds = {c: float(srow[f"s{i}"]) if srow[f"v{i}"] else 0.0 for i, c in enumerate(columns)}
     return Standardizer(means=means, stds=stds)

@@ -135,7 +135,9 @@ def feature_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     long = train.select(LABEL, F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), col(c).cast("double").alias("value")) for c in cols
     ])).alias("s")).select("s.column_name", "s.value", LABEL)
-    return roc_auc(long, "value", LABEL, ["column_name"])
+    columns = spark.createDataFrame([(c,) for c in cols], "column_name string")
+    return columns.join(roc_auc(long, "value", LABEL, ["column_name"]), "column_name", "left").fillna(
+        0, ["rows_used", "positives"])
 
 
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:

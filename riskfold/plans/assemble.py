@@ -49,7 +49,7 @@ def join_features(apps: DataFrame, bureau_feats: DataFrame, previous_feats: Data
                   fill: bool = True) -> DataFrame:
     out = join_suffixed(apps, bureau_feats, KEY, how)
     out = join_suffixed(out, previous_feats, KEY, how)
-    return fill_numeric(out, 0) if fill else out
+    return fill_numeric(out, 0, [c for c in out.columns if c not in (KEY, LABEL)]) if fill else out
 
 
 def model_tables(spark: SparkSession, tables_dir: str, train_apps: DataFrame | None = None,

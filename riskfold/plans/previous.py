@@ -26,7 +26,6 @@ from riskfold.operators.joins import join_suffixed
 from riskfold.operators.stats import missing_counts
 from riskfold.plans.cleaning import NOT_FILLED, _clean, _cleaned_sql, _mode_sql, cleaned_table
 from riskfold.presets import (
-    CARD_COLUMNS_TO_DROP,
     CARD_LOAN_SPEC,
     INSTALMENT_LOAN_SPEC,
     LOAN_FILL_RULES,
@@ -142,7 +141,7 @@ def rollup_previous(loans: DataFrame, fills: dict[str, tuple[int, float | None]]
     filled = loans.select(
         *[(F.coalesce(col(c), F.lit(values[c]).cast(loans.schema[c].dataType)) if c in values else col(c)).alias(c)
           for c in loans.columns]
-    ).drop(*CARD_COLUMNS_TO_DROP)
+    )
     return aggregate_named(filled, "SK_ID_CURR", [(name, name, stat) for name, stat in PREVIOUS_ROLLUP_SPEC])
 
 

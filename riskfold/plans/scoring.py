@@ -44,7 +44,7 @@ from riskfold.presets import (
     SEED,
     SVD_COMPONENTS,
 )
-from riskfold.sources.sinks import checkpoint_dir, input_signature, output_path, save_table
+from riskfold.sources.sinks import checkpoint_dir, input_signature, is_complete, output_path, save_table
 from riskfold.sources.tables import read_table
 
 MODELS = ("logistic", "logistic_pca", "logistic_svd", "random_forest", "boosted_trees", "neural_net",
@@ -90,11 +90,8 @@ def kept_boosted_trees(train: DataFrame, progress: str | None):
 
     spark = train.sparkSession
     checkpoint_dir(spark)
-    if progress is not None:
-        try:
-            return GBTClassificationModel.load(progress)
-        except Exception:
-            pass
+    if progress is not None and is_complete(spark, f"{progress}/data"):
+        return GBTClassificationModel.load(progress)
     model = models.fit_boosted_trees(train, LABEL, BOOSTED_TREES["rounds"], BOOSTED_TREES["rate"],
                                      BOOSTED_TREES["max_depth"], BOOSTED_TREES["subsample"],
                                      BOOSTED_TREES["colsample"], SEED)
@@ -167,9 +164,9 @@ def progress_path(spark: SparkSession, tables_dir: str, name: str, part: str) ->
     return output_path(spark, f"models/{name}/{key}")
 
 
-def save_logistic(spark: SparkSession, model, inputs: Inputs) -> str:
+def save_logistic(spark: SparkSession, model, inputs: Inputs, name: str = "logistic") -> str:
     """Keep the fitted model and its scaler (feature order, means, scales) for later scoring."""
-    root = output_path(spark, "models/logistic")
+    root = output_path(spark, f"models/{name}")
     model.write().overwrite().save(f"{root}/model")
     scaler = inputs.scaler
     rows = [(i, c, scaler.means.get(c) or 0.0, scaler.scale(c)) for i, c in enumerate(inputs.features)]

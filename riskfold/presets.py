@@ -122,16 +122,6 @@ INSTALMENT_LOAN_SPEC = [
     ("AMT_PAYMENT", ["sum", "mean"]),
 ]
 
-# Card outputs removed from the joined loan table before the applicant roll-up; only the
-# four amount columns are still present under these names, the rest were suffixed.
-CARD_COLUMNS_TO_DROP = [
-    "MONTHS_BALANCE_min", "MONTHS_BALANCE_max", "MONTHS_BALANCE_mean",
-    "AMT_BALANCE_mean", "AMT_BALANCE_max",
-    "AMT_CREDIT_LIMIT_ACTUAL_mean", "AMT_CREDIT_LIMIT_ACTUAL_max",
-    "SK_DPD_mean", "SK_DPD_max",
-    "SK_DPD_DEF_mean", "SK_DPD_DEF_max",
-]
-
 # Fill rules of the joined loan table, tried in order on the column name:
 # (rule number, test, fill).  Tests are case-sensitive substring tests.
 LOAN_FILL_RULES = [

@@ -4,6 +4,7 @@ from riskfold.sources.sinks import (
     checkpoint_dir,
     output_path,
     save_table,
+    saved_table,
     write_csv,
     write_predictions,
 )
@@ -17,6 +18,7 @@ __all__ = [
     "read_table",
     "read_tables",
     "save_table",
+    "saved_table",
     "table_path",
     "write_csv",
     "write_predictions",

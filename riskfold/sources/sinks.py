@@ -9,10 +9,14 @@ from __future__ import annotations
 
 import hashlib
 import json
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskfold import presets
 from riskfold.functions.columns import col
 
 TABLES_DIR_SETTING = "riskfold.tables.dir"
@@ -44,40 +48,60 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or target
 
 
-def save_table(spark: SparkSession, df: DataFrame, name: str, partitions: int | None = None) -> DataFrame:
-    """Write ``df`` as the result table ``name``, replacing an earlier version, and read it back.
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever store the path names; other errors are raised."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
-    Reading back cuts the lineage: later jobs start from the stored table.
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether Spark finished writing the table at ``path``; it marks a table last."""
+    return exists(spark, f"{path}/_SUCCESS")
+
+
+def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new version of the result table ``name`` and read it back.
+
+    Earlier versions stay, so a result that was returned before can still be
+    read.  Reading back cuts the lineage: later jobs start from the stored table.
     """
-    path = output_path(spark, name)
-    out = df if partitions is None else df.repartition(partitions)
-    out.write.mode("overwrite").parquet(path)
+    path = f"{output_path(spark, name)}/saved-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
-def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...], version: str) -> str:
-    """Fingerprint of inputs: a version string, each table's files and row count.
+def saved_table(spark: SparkSession, name: str) -> DataFrame:
+    """The newest complete version of the result table ``name``."""
+    root = spark._jvm.org.apache.hadoop.fs.Path(output_path(spark, name))
+    listed = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
+    versions = sorted((f.getPath().toString() for f in listed if f.getPath().getName().startswith("saved-")), reverse=True)
+    return spark.read.parquet(next(v for v in versions if is_complete(spark, v)))
 
-    Parquet answers the counts from file footers, so this costs no scan.
-    """
-    parts: list = [version]
-    for name in names:
-        df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-        parts.append([name, sorted(df.inputFiles()), df.count()])
-    return hashlib.sha1(json.dumps(parts).encode()).hexdigest()
+
+def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, str]]:
+    """Path, size and modification time of every file of a table; nothing in them is read."""
+    files = spark.read.format("binaryFile").load(path).select(
+        "path", "length", F.col("modificationTime").cast("string").alias("modified"))
+    return sorted(tuple(r) for r in files.collect())
+
+
+def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...], version: str) -> str:
+    """Fingerprint of everything a stored result depends on: its input files, the settings and the library version."""
+    settings = {k: repr(v) for k, v in vars(presets).items() if k.isupper()}
+    files = [input_files(spark, f"{tables_dir.rstrip('/')}/{name}.parquet") for name in names]
+    return hashlib.sha1(json.dumps([version, settings, files], sort_keys=True).encode()).hexdigest()
 
 
 def stored_for_inputs(spark: SparkSession, name: str, signature: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The result table ``name`` when it was stored from inputs with this signature; else built and stored."""
-    marker = output_path(spark, f"{name}_signature")
-    try:
-        if spark.read.parquet(marker).first()["signature"] == signature:
-            return spark.read.parquet(output_path(spark, name))
-    except Exception:
-        pass
-    stored = save_table(spark, build(), name)
-    spark.createDataFrame([(signature,)], "signature string").write.mode("overwrite").parquet(marker)
-    return stored
+    """The version of the result table ``name`` made from inputs with this signature; built and stored if there is none.
+
+    Each signature has its own folder, so other inputs never replace it, and a
+    table whose writing was interrupted is written anew.
+    """
+    path = f"{output_path(spark, name)}/inputs-{signature}"
+    if not is_complete(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:

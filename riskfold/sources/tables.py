@@ -27,10 +27,16 @@ def read_table(
     spark: SparkSession, tables_dir: str, name: str, schema: T.StructType | None = None,
     keep_nan: bool = False,
 ) -> DataFrame:
-    """One Parquet table with declared types; NaN becomes null unless ``keep_nan``."""
+    """One Parquet table with all columns it holds; NaN becomes null unless ``keep_nan``.
+
+    Known columns get their declared types, others keep their own, and none is
+    made up for one that is absent.
+    """
     schema = schema if schema is not None else TABLE_SCHEMAS.get(name)
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.parquet(table_path(tables_dir, name))
+    df = spark.read.parquet(table_path(tables_dir, name))
+    declared = {} if schema is None else {f.name: f.dataType for f in schema.fields}
+    if any(declared.get(f.name, f.dataType) != f.dataType for f in df.schema.fields):
+        df = df.select(*[col(f.name).cast(declared.get(f.name, f.dataType)).alias(f.name) for f in df.schema.fields])
     return df if keep_nan else nan_to_null(df)
 
 
@@ -47,18 +53,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     """A headed CSV file; missing-value tokens and NaN become null.
 
     With a schema, values that do not parse as their type become null; without
-    one, types are inferred, which costs a pass over the file.
+    one, a column is bigint or double if all its present values are, which
+    costs a pass over the file.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("mode", "PERMISSIVE")
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    tokens = [t for t in MISSING_TOKENS if t]
-    df = df.select(
-        [
-            F.when(col(f.name).isin(tokens), F.lit(None)).otherwise(col(f.name)).alias(f.name)
-            if isinstance(f.dataType, T.StringType)
-            else col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-    return nan_to_null(df)
+    df = spark.read.option("header", True).option("escape", '"').csv(path)
+    df = df.select(*[F.when(~col(c).isin(*MISSING_TOKENS), col(c)).alias(c) for c in df.columns])
+    if schema is not None:
+        types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    else:
+        fits = df.agg(*[
+            F.struct(*[F.every(col(c).isNull() | col(c).try_cast(t).isNotNull()).alias(t) for t in ("bigint", "double")],
+                     F.count(col(c)).alias("present")).alias(f"c{i}") for i, c in enumerate(df.columns)]).first()
+        types = {c: next((t for t in ("bigint", "double") if fits[i]["present"] and fits[i][t]), "string")
+                 for i, c in enumerate(df.columns)}
+    return nan_to_null(df.select(*[col(c).try_cast(types.get(c, "string")).alias(c) for c in df.columns]))

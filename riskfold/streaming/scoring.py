@@ -27,16 +27,26 @@ from riskfold.plans.applications import (
 from riskfold.plans.assemble import ModelTables, history_features, join_features, stored_tables
 from riskfold.plans.scoring import save_logistic, vector_inputs
 from riskfold.operators.models import fit_logistic
-from riskfold.presets import TABLE_SCHEMAS
-from riskfold.sources.sinks import output_path, save_table
+from riskfold import __version__
+from riskfold.presets import CREDIT_TABLES, TABLE_SCHEMAS
+from riskfold.sources.sinks import input_signature, is_complete, output_path
 from riskfold.sources.tables import read_table
 from riskfold.streaming.changes import current, source_path, stream_locations, write_version
 
 LABEL = "TARGET"
+TRAINING_TABLES = tuple(t for t in CREDIT_TABLES if t != "application_test")
 
 
 def fit_and_save(spark: SparkSession, tables_dir: str) -> str:
-    """Fit the logistic model on all training applicants; save model, scaler and feature state."""
+    """Fit the logistic model on all training applicants, once for these inputs.
+
+    Model, scaler, encoding and history features are kept together; the folder
+    counts as complete once the encoding, written last, is.
+    """
+    name = f"stream_logistic/{input_signature(spark, tables_dir, TRAINING_TABLES, __version__)}"
+    root = output_path(spark, f"models/{name}")
+    if is_complete(spark, f"{root}/application_state"):
+        return root
     train_apps = read_table(spark, tables_dir, "application_train")
     test_apps = read_table(spark, tables_dir, "application_test")
     chosen = fit_selected_application_features(train_apps)
@@ -47,11 +57,11 @@ def fit_and_save(spark: SparkSession, tables_dir: str) -> str:
     tables = stored_tables(spark, ModelTables(train, test.select(KEY, *features), features), "stream_model")
     inputs = vector_inputs(tables, scaled=True)
     model = fit_logistic(inputs.train, LABEL)
-    root = save_logistic(spark, model, inputs)
+    save_logistic(spark, model, inputs, name)
+    bureau_feats.write.mode("overwrite").parquet(f"{root}/bureau_features")
+    previous_feats.write.mode("overwrite").parquet(f"{root}/previous_features")
     spark.createDataFrame([(selected_features_to_json(chosen),)], "state string").write.mode("overwrite").parquet(
         f"{root}/application_state")
-    save_table(spark, bureau_feats, "stream_model_bureau_features")
-    save_table(spark, previous_feats, "stream_model_previous_features")
     return root
 
 
@@ -63,8 +73,8 @@ class SavedScorer:
         scaler = spark.read.parquet(f"{root}/scaler").orderBy("position").collect()
         self.features = [(r["feature"], r["mean"], r["scale"]) for r in scaler]
         self.chosen = selected_features_from_json(spark.read.parquet(f"{root}/application_state").first()["state"])
-        self.bureau = spark.read.parquet(output_path(spark, "stream_model_bureau_features"))
-        self.previous = spark.read.parquet(output_path(spark, "stream_model_previous_features"))
+        self.bureau = spark.read.parquet(f"{root}/bureau_features")
+        self.previous = spark.read.parquet(f"{root}/previous_features")
 
     def score(self, applications: DataFrame) -> DataFrame:
         wide = join_features(self.chosen.frame(applications, [KEY]), self.bureau, self.previous)
@@ -90,7 +100,7 @@ def run_scoring_stream(spark: SparkSession, root: str, source: str, table: str,
 def stream_score_applications(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = fit_and_save(spark, tables_dir)
     source = source_path(tables_dir, "application_test")
-    table, checkpoint = stream_locations(spark, "score_applications", source)
+    table, checkpoint = stream_locations(spark, "score_applications", source, model=root)
     run_scoring_stream(spark, root, source, table, checkpoint)
     return current(spark, table, KEY)
 

@@ -97,9 +97,9 @@ def test_holdout_auc_reaches_its_floor(spark, data_dir, name, floor):
 
 
 def test_predictions_csv_round_trip(spark, small_dir):
-    from riskfold.sources.sinks import output_path
+    from riskfold.sources.sinks import saved_table
     back = scoring.predictions_csv(spark, small_dir).toPandas().sort_values("SK_ID_CURR").reset_index(drop=True)
-    stored = spark.read.parquet(output_path(spark, "predictions_logistic")).toPandas()
+    stored = saved_table(spark, "predictions_logistic").toPandas()
     stored = stored.sort_values("SK_ID_CURR").reset_index(drop=True)
     assert back["SK_ID_CURR"].tolist() == stored["SK_ID_CURR"].tolist()
     assert np.allclose(back["TARGET"], stored["TARGET"], rtol=0, atol=1e-15)
