@@ -66,33 +66,29 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     return digest_likeness(a, b)
 
 
-def with_next(docs: DataFrame, columns: list[str], id_col: str = "doc_id") -> DataFrame:
-    """``docs`` with ``next``: a struct of the next row's ``columns`` by ascending id; the first follows the last.
+def with_next(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """(row, next): each row and its successor by ascending id, as structs; the first row follows the last.
 
     Rows are dealt into ranges of ids, and the first row of each range is also
     sent to the range before it, so that no task holds more than its range.  A
     null id comes first; rows with equal ids follow each other by content.
     """
-    spark = docs.sparkSession
-    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
     edges = docs.select(key.alias("key")).agg(
         F.min("key").alias("least"),
         F.percentile_approx("key", [i / ranges for i in range(1, ranges)] or [0.5], 20 * ranges).alias("cuts")).first()
-    if edges["least"] is None:
-        starts = [0]
-    else:
-        starts = sorted({edges["least"], *(edges["cuts"] if ranges > 1 else [])})
+    starts = sorted({edges["least"] or 0, *((edges["cuts"] or []) if ranges > 1 else [])})
     begins = F.array(*[F.lit(s) for s in starts])
     own = F.size(F.filter(begins, lambda s: s <= F.col("key"))) - 1
     before = F.when(F.array_contains(begins, F.col("key")), F.pmod(own - 1, F.lit(len(starts))))
     places = F.array(F.struct(own.alias("range"), F.lit(False).alias("guest")),
                      F.struct(before.alias("range"), F.lit(True).alias("guest")))
-    dealt = docs.select(F.struct("*").alias("row"), key.alias("key")).select(
-        "row", "key", F.inline(F.filter(places, lambda p: p["range"].isNotNull())))
-    follow = Window.partitionBy("range").orderBy("guest", "key", *[F.col("row")[c] for c in columns])
-    following = F.lead(F.struct(*[F.col("row")[c].alias(c) for c in columns])).over(follow)
-    return dealt.withColumn("next", following).where(~F.col("guest")).select("row.*", "next")
+    dealt = docs.select(F.struct("*").alias("row"), key.alias("key"), F.xxhash64("*").alias("tie")).select(
+        "row", "key", "tie", F.inline(F.filter(places, lambda p: p["range"].isNotNull())))
+    # Plain columns only: an expression in a window would travel beside what it is made of.
+    following = F.lead("row").over(Window.partitionBy("range").orderBy("guest", "key", "tie"))
+    return dealt.withColumn("next", following).where(~F.col("guest")).select("row", "next")
 
 
 def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +98,7 @@ def edited_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     next document by id.  A null text is an empty one.
     """
     docs = read_text_table(spark, tables_dir).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = with_next(docs.withColumn("fingerprint", fingerprint("text")), ["fingerprint", "text"])
+    pairs = with_next(docs.withColumn("fingerprint", fingerprint("text"))).select("row.*", "next")
     n_chars = F.length("text")
     half = F.floor(n_chars / 2).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n_chars - half), F.substr("next.text", F.lit(1), half))
