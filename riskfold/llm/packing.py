@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import deque
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,9 @@ SENTENCE_CUT, INNER_CUT, SEQUENCE = 8.0, 32.0, 32.0
 INNER_STEP = 64
 #: Tokens that are packed in one go.
 STRETCH = 1 << 20
-_CACHED_WORDS = 400_000
-_SPACES_MEET = re.compile(r"\A | \Z| \s|(?<=\s) ")
+#: Characters of words whose ids are kept, each word counting 16 more.
+_CACHED_CHARS = 8_000_000
+_SPACES_MEET = re.compile(r" \s|[^\S ] ")
 
 
 class WordTokenizer:
@@ -49,35 +52,32 @@ class WordTokenizer:
     """
 
     def __init__(self, definition: str):
+        # Spark already keeps every core busy with a task of its own.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.known: dict[str, bytes] = {}
+        self.stops = dict(zip(".,", self._encode([".", ","])))
+        self.after_space: dict[str, bytes] = {}
+        self.cached = 0
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+        return [array("I", e.ids).tobytes() for e in found]
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
-        out: list[bytes | None] = []
-        split = []
-        for text in texts:
-            words = text.split(" ")
-            if not _SPACES_MEET.search(text):
-                split.append([words[0], *[" " + w for w in words[1:]]])
-            else:
-                split.append([text])
-        new = list({w for words in split for w in words if w not in self.known and len(w) < 64})
-        if len(self.known) + len(new) > _CACHED_WORDS:
-            self.known.clear()
-            new = list({w for words in split for w in words if len(w) < 64})
-        self.known.update(zip(new, self._encode(new)))
-        for words in split:
-            rare = [w for w in words if len(w) >= 64]
-            if rare:
-                rare = dict(zip(rare, self._encode(rare)))
-                out.append(b"".join([self.known[w] if len(w) < 64 else rare[w] for w in words]))
-            else:
-                out.append(b"".join(map(self.known.__getitem__, words)))
-        return [np.frombuffer(x, "<u4") for x in out]
+        if self.cached > _CACHED_CHARS:
+            self.after_space, self.cached = {}, 0
+        split = [[t] if t[:1] == " " or t[-1:] == " " or _SPACES_MEET.search(t) else t.split(" ") for t in texts]
+        rest = [words[1:] for words in split]
+        new = set().union(*rest).difference(self.after_space)
+        # A full stop or comma after letters is a token of its own, so such words need only their letters encoded.
+        stopped = [w for w in new if w[-1] in self.stops and w[:-1].isalpha()]
+        plain = list(new.difference(stopped).union([w[:-1] for w in stopped]).difference(self.after_space))
+        self.after_space.update(zip(plain, self._encode([" " + w for w in plain])))
+        self.after_space.update([(w, self.after_space[w[:-1]] + self.stops[w[-1]]) for w in stopped])
+        self.cached += sum(map(len, new)) + 16 * len(new)
+        begins = self._encode([words[0] for words in split])
+        return [np.frombuffer(begin + b"".join(map(self.after_space.__getitem__, words)), "<u4")
+                for begin, words in zip(begins, rest)]
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether its token ends a sentence or a line."""
@@ -87,6 +87,13 @@ class WordTokenizer:
         return ends
 
 
+@lru_cache(1)
+def _tokenizer(definition: str) -> tuple[WordTokenizer, np.ndarray]:
+    """The tokenizer and its sentence ends, made once in each Python worker."""
+    words = WordTokenizer(definition)
+    return words, words.sentence_ends()
+
+
 def best_cuts(positions: list[int], prices: list[float], longest: int = SEQUENCE_TOKENS,
               shortest: int = SHORTEST) -> list[int]:
     """Where to cut a stream so that padding plus prices is least.
@@ -155,8 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id",
     kind = docs.schema[id_col].dataType.simpleString()
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition)
-        is_end = words.sentence_ends()
+        words, is_end = _tokenizer(definition)
         sequence = TaskContext.get().partitionId() << 33
 
         def pieces(ids: list, tokens: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
