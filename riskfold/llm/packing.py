@@ -41,6 +41,9 @@ STRETCH = 1 << 20
 #: Characters of words whose ids are kept, each word counting 16 more.
 _CACHED_CHARS = 8_000_000
 _SPACES_MEET = re.compile(r" \s|[^\S ] ")
+#: Byte-level vocabularies spell printable bytes as their Latin-1 characters and the others, in order, from U+0100 on.
+_UNPRINTABLE = [*range(33), *range(127, 161), 173]
+_SPELLING = {byte: 256 + n for n, byte in enumerate(_UNPRINTABLE)}
 
 
 class WordTokenizer:
@@ -55,6 +58,7 @@ class WordTokenizer:
         # Spark already keeps every core busy with a task of its own.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.stops = dict(zip(".,", self._encode([".", ","])))
         self.after_space: dict[str, bytes] = {}
         self.cached = 0
@@ -63,6 +67,15 @@ class WordTokenizer:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_letters(self, words: list[str]) -> list[bytes]:
+        """Ids of words of letters alone, each with a space before it.
+
+        The tokenizer never splits these before merging, so its model can take them directly.
+        """
+        space = chr(_SPELLING[32])
+        spelled = [space + (w if w.isascii() else w.encode().decode("latin-1").translate(_SPELLING)) for w in words]
+        return [array("I", [t.id for t in self.model.tokenize(w)]).tobytes() for w in spelled]
+
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         if self.cached > _CACHED_CHARS:
             self.after_space, self.cached = {}, 0
@@ -71,8 +84,11 @@ class WordTokenizer:
         new = set().union(*rest).difference(self.after_space)
         # A full stop or comma after letters is a token of its own, so such words need only their letters encoded.
         stopped = [w for w in new if w[-1] in self.stops and w[:-1].isalpha()]
-        plain = list(new.difference(stopped).union([w[:-1] for w in stopped]).difference(self.after_space))
-        self.after_space.update(zip(plain, self._encode([" " + w for w in plain])))
+        plain = new.difference(stopped).union([w[:-1] for w in stopped]).difference(self.after_space)
+        letters = list(filter(str.isalpha, plain))
+        mixed = list(plain.difference(letters))
+        self.after_space.update(zip(letters, self._encode_letters(letters)))
+        self.after_space.update(zip(mixed, self._encode([" " + w for w in mixed])))
         self.after_space.update([(w, self.after_space[w[:-1]] + self.stops[w[-1]]) for w in stopped])
         self.cached += sum(map(len, new)) + 16 * len(new)
         begins = self._encode([words[0] for words in split])
