@@ -38,6 +38,8 @@ LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.nz", "co.jp", "com.br
 MOST_BAD = 0.5
 DEVIATIONS = 1.645
 WEAKEST, STRONGEST = 1.0, 1000.0
+#: The pages of one host are spread over so many parts when they meet its record.
+HOST_PARTS = 32
 #: A page is junk if runs of symbols break up more than this share of its words.
 JUNK_SHARE = 0.3
 
@@ -133,12 +135,15 @@ def judge_urls(pages: DataFrame, url_col: str, outcome_col: str, rules: tuple[Ru
     host, path = host_and_path(F.col(url_col))
     rows = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    record = host_reputation(rows.select("host", F.col("page")[outcome_col].alias("bad"))).select("host", "low")
-    judged = F.when(F.col("low") > most_bad, "block").otherwise("allow")
+    record = host_reputation(rows.select("host", F.col("page")[outcome_col].alias("bad")))
+    blocked = record.where(F.col("low") > most_bad).select(
+        "host", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"), F.lit("block").alias("judged"))
     new = ("host", "path", "rule", "verdict")
-    return rows.join(record, "host", "left").select(
+    rows = rows.withColumn("part", F.pmod(F.hash(F.col("page")[url_col]), F.lit(HOST_PARTS)))
+    return rows.join(blocked, ["host", "part"], "left").select(
         *[F.col("page")[c].alias(c) for c in pages.columns if c not in new],
-        "host", "path", F.col("fit.rule").alias("rule"), F.coalesce("fit.verdict", judged).alias("verdict"))
+        "host", "path", F.col("fit.rule").alias("rule"),
+        F.coalesce("fit.verdict", "judged", F.lit("allow")).alias("verdict"))
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
