@@ -104,21 +104,19 @@ def preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
     return df.orderBy(col(order_by)).limit(n)
 
 
-def key_gap(child_keys: DataFrame, parent_keys: DataFrame, key: str, examples: int = 10) -> DataFrame:
-    """``(unmatched, examples)``: distinct non-null keys of the first set absent from the second.
+def key_gaps(keys: DataFrame, examples: int = 10) -> DataFrame:
+    """``(link, side, unmatched, examples)``: distinct non-null keys that only one side of a link has.
 
-    The count is one aggregate; the examples are a distributed top-k, so no
-    task gathers all unmatched keys.
+    ``keys`` holds ``(link, side, k)`` with side 1 or 2.  All keys meet in one
+    aggregate, which merges repeated ones before the shuffle.  Each task passes
+    on only its smallest unmatched keys as examples.  A side without unmatched
+    keys has no row.
     """
-    a = child_keys.select(col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    b = parent_keys.select(col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    gap = a.join(b, on="k", how="left_anti")
-    counted = gap.agg(F.count(F.lit(1)).alias("n")).select("n", F.lit(None).cast("long").alias("k"))
-    smallest = gap.orderBy("k").limit(examples).select(F.lit(None).cast("long").alias("n"), "k")
-    return counted.unionByName(smallest).agg(
-        F.max("n").cast("long").alias("unmatched"),
-        F.sort_array(F.collect_list("k")).alias("examples"),
-    )
+    gaps = keys.where(F.col("k").isNotNull()).groupBy("link", "k").agg(F.bit_or("side").alias("side")).where("side < 3")
+    rank = F.row_number().over(Window.partitionBy("link", "side").orderBy("k"))
+    smallest = gaps.withColumn("rank", rank).where(F.col("rank") <= examples).groupBy("link", "side").agg(
+        F.sort_array(F.collect_list("k")).alias("examples"))
+    return gaps.groupBy("link", "side").agg(F.count(F.lit(1)).alias("unmatched")).join(smallest, ["link", "side"])
 
 
 def repeated_rows(df: DataFrame) -> DataFrame:

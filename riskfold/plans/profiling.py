@@ -92,18 +92,16 @@ def _keys(spark: SparkSession, tables_dir: str, table: str, key: str) -> DataFra
 
 def key_coverage(spark: SparkSession, tables_dir: str, examples: int = 10) -> DataFrame:
     """For each link, distinct child keys without a parent and parent keys without a child."""
-    frames = []
-    for child, ckey, parent, pkey in KEY_LINKS:
-        c = _keys(spark, tables_dir, child, ckey).select(col(ckey).alias("k"))
-        p = _keys(spark, tables_dir, parent, pkey).select(col(pkey).alias("k"))
-        for direction, a, b in (("child_only", c, p), ("parent_only", p, c)):
-            frames.append(
-                profile.key_gap(a, b, "k", examples).select(
-                    F.lit(child).alias("child_table"), F.lit(parent).alias("parent_table"),
-                    F.lit(direction).alias("direction"), "unmatched", "examples",
-                )
-            )
-    return _union(frames)
+    keys, names = [], []
+    for link, (child, ckey, parent, pkey) in enumerate(KEY_LINKS):
+        for side, table, key, direction in ((1, child, ckey, "child_only"), (2, parent, pkey, "parent_only")):
+            keys.append(_keys(spark, tables_dir, table, key).select(
+                F.lit(link).alias("link"), F.lit(side).alias("side"), col(key).cast("long").alias("k")))
+            names.append((link, side, child, parent, direction))
+    named = spark.createDataFrame(names, "link int, side int, child_table string, parent_table string, direction string")
+    return named.join(profile.key_gaps(_union(keys), examples), ["link", "side"], "left").select(
+        "child_table", "parent_table", "direction", F.coalesce("unmatched", F.lit(0)).cast("long").alias("unmatched"),
+        F.coalesce("examples", F.array().cast("array<bigint>")).alias("examples"))
 
 
 def approx_distinct_applicants(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -165,6 +163,9 @@ def orphan_loans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_loan.join(known, on="SK_ID_PREV", how="left_anti")
 
 
+#: Parts over which the rows of one key are spread.
+KEY_PARTS = 16
+
 # History tables checked on arrival: (table, key, parent table, parent key, has months, has status).
 VALIDATED_HISTORIES = [
     ("bureau_balance", "SK_ID_BUREAU", "bureau", "SK_ID_BUREAU", True, True),
@@ -174,6 +175,19 @@ VALIDATED_HISTORIES = [
 ]
 
 
+def _orphan_rows(df: DataFrame, key: str, parent_keys: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose key is missing or not among ``parent_keys``.
+
+    Distinct keys are compared first, and a key's rows are spread over several
+    parts when they meet the result, so a key with very many rows is no hot spot.
+    """
+    parents = parent_keys.toDF("orphan")
+    orphans = df.select(col(key).alias("orphan")).distinct().join(parents, "orphan", "left_anti").select(
+        "orphan", F.explode(F.sequence(F.lit(0), F.lit(KEY_PARTS - 1))).alias("orphan_part"))
+    part = F.pmod(F.hash(*[col(c) for c in df.columns]), F.lit(KEY_PARTS))
+    return df.join(orphans, col(key).eqNullSafe(F.col("orphan")) & (part == F.col("orphan_part")), "left_semi")
+
+
 def history_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of failing rows per history table and check; failing rows go to quarantine tables.
 
@@ -187,9 +201,9 @@ def history_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame
     frames = []
     for table, key, parent, pkey, has_months, has_status in VALIDATED_HISTORIES:
         df = read_table(spark, tables_dir, table, keep_nan=True)
-        parent_keys = read_table(spark, tables_dir, parent).select(col(pkey).alias(key)).distinct()
+        parent_keys = read_table(spark, tables_dir, parent).select(col(pkey))
         one = F.lit(1).cast("long").alias("copies")
-        checks = [("orphan_parent", df.join(parent_keys, on=key, how="left_anti").select("*", one))]
+        checks = [("orphan_parent", _orphan_rows(df, key, parent_keys).select("*", one))]
         checks.append(("repeated_row", profile.repeated_rows(df)))
         if has_months:
             m = F.col("MONTHS_BALANCE")
