@@ -3,28 +3,23 @@
 A global ``Window.orderBy`` moves every row into one task.  Instead, rows are
 range-partitioned into ordered buckets (bounds sampled by Spark's range
 partitioner); each bucket is ordered on its own, and a small table of
-per-bucket totals supplies each bucket's starting offset.  The bucket count
-grows with the data (about ``bucket_rows`` rows per bucket), so tasks stay
-bounded.
+per-bucket totals supplies each bucket's starting offset.  There are as many
+buckets as the session has shuffle partitions.
 
 Used for 0-based row numbers in key order, exact ROC AUC and label codes.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskfold.functions.columns import col
 from riskfold.sources.sinks import checkpoint_dir
 
-BUCKET_ROWS = 2_000_000
-
 
-def _bucketed(df: DataFrame, order_col: str, part_cols: list[str], bucket_rows: int) -> DataFrame:
-    """``df`` with ``__bucket``: ordered value ranges of about ``bucket_rows`` rows each.
+def _bucketed(df: DataFrame, order_col: str, part_cols: list[str], buckets: int | None) -> DataFrame:
+    """``df`` with ``__bucket``: ordered value ranges of about equal size.
 
     Spark's range partitioner samples the sort keys for bounds and places each
     row by binary search; the partition number becomes the bucket, and a
@@ -32,11 +27,8 @@ def _bucketed(df: DataFrame, order_col: str, part_cols: list[str], bucket_rows:
     passes that follow.  Buckets follow ``(part..., order)`` order, so within
     one group they are ordered by value.
     """
-    rows = df.count()
-    buckets = max(1, math.ceil(rows / bucket_rows))
-    if buckets == 1:
-        return df.withColumn("__bucket", F.lit(0))
     checkpoint_dir(df.sparkSession)
+    buckets = buckets or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(buckets, *[col(p) for p in part_cols], col(order_col))
     return ranged.withColumn("__bucket", F.spark_partition_id()).checkpoint(eager=True)
 
@@ -46,7 +38,7 @@ def prefix_sums(
     order_col: str,
     value_cols: list[str],
     part_cols: list[str] | None = None,
-    bucket_rows: int = BUCKET_ROWS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Add ``<value>_before``: the sum of ``value`` over rows ordered before this one.
 
@@ -54,7 +46,7 @@ def prefix_sums(
     order values are taken in an arbitrary but fixed order.
     """
     part_cols = list(part_cols or [])
-    data = _bucketed(df, order_col, part_cols, bucket_rows)
+    data = _bucketed(df, order_col, part_cols, buckets)
     keys = part_cols + ["__bucket"]
     totals = data.groupBy(*[col(k) for k in keys]).agg(
         *[F.sum(col(v)).alias(f"__tot_{i}") for i, v in enumerate(value_cols)]
@@ -68,8 +60,7 @@ def prefix_sums(
         *[F.coalesce(F.sum(f"__tot_{i}").over(over_buckets), F.lit(0)).alias(f"__off_{i}")
           for i in range(len(value_cols))],
     )
-    # Offsets hold one row per (group, bucket): small, sized by the bucket count.
-    joined = data.join(F.broadcast(offsets), on=keys, how="left")
+    joined = data.join(offsets, on=keys, how="left")
     within = Window.partitionBy(*[col(k) for k in keys]).orderBy(col(order_col)).rowsBetween(
         Window.unboundedPreceding, -1
     )
@@ -82,10 +73,10 @@ def prefix_sums(
 
 
 def with_row_index(df: DataFrame, order_col: str, name: str = "row_index",
-                   bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                   buckets: int | None = None) -> DataFrame:
     """Leading 0-based row number in ``order_col`` order, without gaps."""
     numbered = prefix_sums(df.withColumn("__one", F.lit(1).cast("long")), order_col, ["__one"],
-                           bucket_rows=bucket_rows)
+                           buckets=buckets)
     return numbered.select(F.col("__one_before").cast("long").alias(name), *[col(c) for c in df.columns])
 
 

@@ -148,7 +148,9 @@ def exact_medians(
         large = {n: b for n, b in active.items() if b.size > collect_limit}
         aggs = []
         for n, b in small.items():
-            aggs.append(F.sort_array(F.collect_list(F.when(b.inside(F.col(n)), F.col(n)))).alias(f"s_{n}"))
+            ranks = b.open_targets()
+            ordered = F.sort_array(F.collect_list(F.when(b.inside(F.col(n)), F.col(n))))
+            aggs.append(F.slice(ordered, ranks[0] - b.below + 1, len(ranks)).alias(f"s_{n}"))
         fractions = {}
         for n, b in large.items():
             ranks = b.open_targets()
@@ -161,8 +163,8 @@ def exact_medians(
         row = data.agg(*aggs).first()
         for n, b in small.items():
             values = row[f"s_{n}"]
-            for k in b.open_targets():
-                b.found[k] = float(values[k - b.below])
+            for k, value in zip(b.open_targets(), values):
+                b.found[k] = float(value)
         if not large:
             continue
         split = {}

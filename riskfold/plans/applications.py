@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.functions.columns import col, is_numeric, is_string
+from riskfold.functions.columns import col, is_numeric, is_string, safe_ratio
 from riskfold.operators import sampling, selection
 from riskfold.operators.encode import (
     Standardizer,
@@ -25,7 +25,7 @@ from riskfold.operators.encode import (
 )
 from riskfold.operators.evaluate import roc_auc
 from riskfold.operators.impute import Cleaning
-from riskfold.operators.ranking import level_codes, with_row_index
+from riskfold.operators.ranking import level_codes, prefix_sums, with_row_index
 from riskfold.plans.cleaning import apply_train_cleaning, fit_application_cleaning
 from riskfold.presets import CUMULATIVE_IMPORTANCE, FOREST_SELECTION, HOLDOUT_FRACTION, MAX_NULL_RATIO, SEED, TABLE_SCHEMAS
 from riskfold.sources.sinks import save_table
@@ -140,6 +140,49 @@ def feature_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
         0, ["rows_used", "positives"])
 
 
+def drift(train: DataFrame, test: DataFrame, columns: list[str]) -> DataFrame:
+    """Population stability index per column between the training rows and the rows to score.
+
+    Numbers are grouped by the deciles of the training values, text by its
+    levels; missing values are a group of their own.  A share below 0.0001
+    counts as that.  A column absent from ``test`` counts as missing there.
+    """
+    def values(df: DataFrame, side: int) -> DataFrame:
+        fields = []
+        for c in columns:
+            number, present = is_numeric(train.schema[c].dataType), c in df.columns
+            fields.append(F.struct(
+                F.lit(c).alias("column_name"),
+                (col(c) if number and present else F.lit(None)).cast("double").alias("number"),
+                (col(c) if present and not number else F.lit(None)).cast("string").alias("text")))
+        return df.select(F.explode(F.array(*fields)).alias("v")).select("v.*", F.lit(side).alias("side"))
+
+    # One row per distinct value; frequent values are counted before they are shuffled.
+    counted = values(train, 0).unionByName(values(test, 1)).groupBy("column_name", "number", "text").agg(
+        F.count_if(F.col("side") == 0).alias("train"), F.count_if(F.col("side") == 1).alias("test"))
+    per_column = counted.where("number IS NOT NULL").groupBy("column_name").agg(F.sum("train").alias("present"))
+    numbers = prefix_sums(counted.where("number IS NOT NULL"), "number", ["train"], ["column_name"]).join(
+        per_column, "column_name")
+    # The decile cuts below a value are those whose rank is within the training values before it.
+    cuts_below = F.when(F.col("present") > 0, F.least(F.lit(9), F.floor(10 * F.col("train_before") / F.col("present"))))
+    grouped = numbers.select("column_name", F.coalesce(cuts_below, F.lit(0)).cast("string").alias("part"), "train", "test")
+    levels = counted.where("number IS NULL").select(
+        "column_name", F.col("text").alias("part"), "train", "test")
+    parts = grouped.unionByName(levels).groupBy("column_name", "part").agg(
+        F.sum("train").alias("train"), F.sum("test").alias("test"))
+    totals = parts.groupBy("column_name").agg(F.sum("train").alias("train_rows"), F.sum("test").alias("test_rows"))
+    p, q = (F.greatest(F.coalesce(safe_ratio(F.col(side), F.col(f"{side}_rows")), F.lit(0.0)), F.lit(0.0001))
+            for side in ("train", "test"))
+    return parts.join(totals, "column_name").groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("groups"), F.sum((q - p) * F.log(q / p)).alias("psi"))
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    train = read_table(spark, tables_dir, "application_train")
+    test = read_table(spark, tables_dir, "application_test")
+    return drift(train, test, [c for c in train.columns if c not in (KEY, LABEL)])
+
+
 def balanced_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.balanced_weights(read_table(spark, tables_dir, "application_train"), LABEL)
 

@@ -40,9 +40,11 @@ class ModelTables:
     features: list[str]
 
 
-def history_features(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+def history_features(spark: SparkSession, tables_dir: str, learners: DataFrame | None = None
+                     ) -> tuple[DataFrame, DataFrame]:
     """The bureau and earlier-loan feature tables (each written and read back)."""
-    return bureau_jobs.bureau_features(spark, tables_dir), previous_jobs.previous_rollup(spark, tables_dir)
+    return (bureau_jobs.bureau_features(spark, tables_dir, learners),
+            previous_jobs.previous_rollup(spark, tables_dir, learners))
 
 
 def join_features(apps: DataFrame, bureau_feats: DataFrame, previous_feats: DataFrame, how: str = "left",
@@ -54,16 +56,17 @@ def join_features(apps: DataFrame, bureau_feats: DataFrame, previous_feats: Data
 
 def model_tables(spark: SparkSession, tables_dir: str, train_apps: DataFrame | None = None,
                  test_apps: DataFrame | None = None) -> ModelTables:
-    """Train and score tables with all features filled; everything learned from ``train_apps`` only.
+    """Train and score tables with all features filled; everything learned from ``train_apps`` and their histories only.
 
     By default the training applicants are all of application_train and the
     applicants to score are application_test.  The label of ``test_apps``, if
     it has one, rides along but informs nothing.
     """
+    learners = None if train_apps is None else train_apps.select(KEY)
     train_apps = read_table(spark, tables_dir, "application_train") if train_apps is None else train_apps
     test_apps = read_table(spark, tables_dir, "application_test") if test_apps is None else test_apps
     chosen = fit_selected_application_features(train_apps)
-    bureau_feats, previous_feats = history_features(spark, tables_dir)
+    bureau_feats, previous_feats = history_features(spark, tables_dir, learners)
     train = join_features(chosen.frame(train_apps, [KEY, LABEL]), bureau_feats, previous_feats)
     test_keep = [KEY, LABEL] if LABEL in test_apps.columns else [KEY]
     test = join_features(chosen.frame(test_apps, test_keep), bureau_feats, previous_feats)
@@ -80,9 +83,10 @@ def stored_tables(spark: SparkSession, tables: ModelTables, prefix: str) -> Mode
     )
 
 
-def reusable_tables(spark: SparkSession, tables_dir: str, prefix: str, build) -> ModelTables:
+def reusable_tables(spark: SparkSession, tables_dir: str, prefix: str, build,
+                    inputs: tuple[str, ...] = CREDIT_TABLES) -> ModelTables:
     """Stored model tables for these inputs: read back when their signature matches, else built and stored."""
-    signature = input_signature(spark, tables_dir, CREDIT_TABLES, __version__)
+    signature = input_signature(spark, tables_dir, inputs, __version__)
     built: dict[str, ModelTables] = {}
 
     def part(side: str) -> DataFrame:

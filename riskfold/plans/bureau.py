@@ -126,11 +126,17 @@ def monthly_delinquency_trend(spark: SparkSession, tables_dir: str) -> DataFrame
     return delinquency_by_month(read_table(spark, tables_dir, "bureau_balance"))
 
 
-def bureau_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The bureau features table, written under the result-table root and read back."""
+def bureau_features(spark: SparkSession, tables_dir: str, learners: DataFrame | None = None) -> DataFrame:
+    """The bureau features table, written under the result-table root and read back.
+
+    With ``learners``, the fill means come from the credits of these applicants only.
+    """
     bureau = read_table(spark, tables_dir, "bureau")
     balance = read_table(spark, tables_dir, "bureau_balance")
-    return save_table(spark, build_bureau_features(bureau, balance), "bureau_features")
+    if learners is None:
+        return save_table(spark, build_bureau_features(bureau, balance), "bureau_features")
+    means = column_means(bureau.join(learners, "SK_ID_CURR", "left_semi"), BUREAU_FILL_COLUMNS)
+    return save_table(spark, build_bureau_features(bureau, balance, means), "bureau_features_of_part")
 
 
 def attach_label_bureau(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,11 +71,20 @@ def clean_history(df: DataFrame) -> tuple[DataFrame, Cleaning]:
     return cleaning.apply(df), cleaning
 
 
+def cleaned_history(spark: SparkSession, tables_dir: str, table: str, learners: DataFrame | None = None) -> DataFrame:
+    """The cleaned history, not stored; with ``learners``, only these applicants' rows decide drops and fills."""
+    history = read_table(spark, tables_dir, table)
+    if learners is None:
+        return clean_history(history)[0]
+    return fit_cleaning(history.join(learners, "SK_ID_CURR", "left_semi"), "median", exclude=NOT_FILLED,
+                        only_gaps=False).apply(history)
+
+
 def cleaned_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """The cleaned history, stored as ``<table>_cleaned``; reused while its input is unchanged."""
     signature = input_signature(spark, tables_dir, (table,), __version__)
     return stored_for_inputs(spark, f"{table}_cleaned", signature,
-                             lambda: clean_history(read_table(spark, tables_dir, table))[0])
+                             lambda: cleaned_history(spark, tables_dir, table))
 
 
 def clean_pos_cash_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from riskfold.operators.aggregate import aggregate_named, aggregate_spec
 from riskfold.operators.impute import fit_cleaning, fit_rule_fills, rule_for
 from riskfold.operators.joins import join_suffixed
 from riskfold.operators.stats import missing_counts
-from riskfold.plans.cleaning import NOT_FILLED, _clean, _cleaned_sql, _mode_sql, cleaned_table
+from riskfold.plans.cleaning import NOT_FILLED, _clean, _cleaned_sql, _mode_sql, cleaned_history
 from riskfold.presets import (
     CARD_LOAN_SPEC,
     INSTALMENT_LOAN_SPEC,
@@ -45,16 +45,16 @@ def loan_stats(history: DataFrame, spec) -> DataFrame:
     return aggregate_spec(history, "SK_ID_PREV", spec)
 
 
-def pos_loan_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loan_stats(cleaned_table(spark, tables_dir, "pos_cash_balance"), POS_LOAN_SPEC)
+def pos_loan_stats(spark: SparkSession, tables_dir: str, learners: DataFrame | None = None) -> DataFrame:
+    return loan_stats(cleaned_history(spark, tables_dir, "pos_cash_balance", learners), POS_LOAN_SPEC)
 
 
-def card_loan_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loan_stats(cleaned_table(spark, tables_dir, "credit_card_balance"), CARD_LOAN_SPEC)
+def card_loan_stats(spark: SparkSession, tables_dir: str, learners: DataFrame | None = None) -> DataFrame:
+    return loan_stats(cleaned_history(spark, tables_dir, "credit_card_balance", learners), CARD_LOAN_SPEC)
 
 
-def instalment_loan_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return loan_stats(cleaned_table(spark, tables_dir, "installments_payments"), INSTALMENT_LOAN_SPEC)
+def instalment_loan_stats(spark: SparkSession, tables_dir: str, learners: DataFrame | None = None) -> DataFrame:
+    return loan_stats(cleaned_history(spark, tables_dir, "installments_payments", learners), INSTALMENT_LOAN_SPEC)
 
 
 def lateness(payments: DataFrame) -> DataFrame:
@@ -89,13 +89,15 @@ def with_rollup_indicators(previous: DataFrame) -> DataFrame:
     return previous.select("*", *ind)
 
 
-def cleaned_previous(previous: DataFrame, drop_sparse: bool = True) -> DataFrame:
+def cleaned_previous(previous: DataFrame, drop_sparse: bool = True, learners: DataFrame | None = None) -> DataFrame:
     """Earlier applications with numeric gaps at exact medians and text gaps at modes.
 
     With ``drop_sparse`` columns above the 0.3 missing share are dropped first;
-    without it they stay, unfilled.
+    without it they stay, unfilled.  With ``learners``, only these applicants'
+    rows decide drops and fills.
     """
-    cleaning = fit_cleaning(previous, "median", exclude=NOT_FILLED)
+    known = previous if learners is None else previous.join(learners, "SK_ID_CURR", "left_semi")
+    cleaning = fit_cleaning(known, "median", exclude=NOT_FILLED, only_gaps=learners is None)
     return cleaning.apply(previous) if drop_sparse else cleaning.fills.apply(previous)
 
 
@@ -106,16 +108,17 @@ def build_loan_table(previous_clean: DataFrame, pos: DataFrame, card: DataFrame,
     return join_suffixed(joined, inst, "SK_ID_PREV")
 
 
-def loan_table(spark: SparkSession, tables_dir: str, indicators: bool = True) -> DataFrame:
+def loan_table(spark: SparkSession, tables_dir: str, indicators: bool = True,
+               learners: DataFrame | None = None) -> DataFrame:
     """The joined per-loan table, written once under the result-table root and read back."""
-    previous = cleaned_previous(read_table(spark, tables_dir, "previous_application"))
+    previous = cleaned_previous(read_table(spark, tables_dir, "previous_application"), learners=learners)
     if indicators:
         previous = with_rollup_indicators(previous)
     table = build_loan_table(
         previous,
-        pos_loan_stats(spark, tables_dir),
-        card_loan_stats(spark, tables_dir),
-        instalment_loan_stats(spark, tables_dir),
+        pos_loan_stats(spark, tables_dir, learners),
+        card_loan_stats(spark, tables_dir, learners),
+        instalment_loan_stats(spark, tables_dir, learners),
     )
     return save_table(spark, table, "loan_table")
 
@@ -145,11 +148,17 @@ def rollup_previous(loans: DataFrame, fills: dict[str, tuple[int, float | None]]
     return aggregate_named(filled, "SK_ID_CURR", [(name, name, stat) for name, stat in PREVIOUS_ROLLUP_SPEC])
 
 
-def previous_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Forty-nine earlier-loan features per applicant, written as a result table."""
-    loans = loan_table(spark, tables_dir)
-    _, fills = fill_rules_frame(spark, loans)
-    return save_table(spark, rollup_previous(loans, fills), "previous_rollup")
+def previous_rollup(spark: SparkSession, tables_dir: str, learners: DataFrame | None = None) -> DataFrame:
+    """Forty-nine earlier-loan features per applicant, written as a result table.
+
+    With ``learners``, every fill comes from the histories of these applicants only.
+    """
+    loans = loan_table(spark, tables_dir, learners=learners)
+    if learners is None:
+        _, fills = fill_rules_frame(spark, loans)
+        return save_table(spark, rollup_previous(loans, fills), "previous_rollup")
+    fills = fit_rule_fills(loans.join(learners, "SK_ID_CURR", "left_semi"), LOAN_FILL_RULES)
+    return save_table(spark, rollup_previous(loans, fills), "previous_rollup_of_part")
 
 
 def previous_application_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,17 +17,19 @@ from __future__ import annotations
 import hashlib
 import json
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskfold.functions.columns import col
+from riskfold.functions.columns import col, safe_ratio
 from riskfold.operators import models
 from riskfold.operators.encode import Standardizer, assemble, fit_standardizer
-from riskfold.operators.evaluate import roc_auc
+from riskfold.operators.evaluate import auc_value, roc_auc
 from riskfold.operators.reduce import cumulative, fit_components
+from riskfold.operators.ranking import with_row_index
 from riskfold.operators.sampling import holdout_split
 from riskfold.plans.applications import KEY, LABEL, fit_application_cleaning, standardizer_columns
 from riskfold.plans.assemble import ModelTables, model_tables, reusable_tables
@@ -35,10 +37,11 @@ from riskfold import __version__
 from riskfold.presets import (
     BOOSTED_TREES,
     CREDIT_TABLES,
+    EVALUATION_TABLE,
     HOLDOUT_FRACTION,
     MINIBATCH,
+    NETWORK_ITERATIONS,
     NETWORK_LAYERS,
-    NETWORK_MAX_ITER,
     PCA_VARIANCE,
     RANDOM_FOREST,
     SEED,
@@ -100,6 +103,19 @@ def kept_boosted_trees(train: DataFrame, progress: str | None):
     return model
 
 
+def network_iterations(train: DataFrame, dimension: int) -> int:
+    """The training length that ranks a fifth of the training applicants best, kept out of these trial fits."""
+    split = holdout_split(train, KEY, HOLDOUT_FRACTION, SEED + 1)
+    fit, judge = (split.where(F.col("part") == p).drop("part") for p in ("train", "holdout"))
+    labels = judge.select(KEY, F.col(LABEL).alias("label"))
+
+    def quality(iterations: int) -> float:
+        model = models.fit_network(fit, LABEL, dimension, NETWORK_LAYERS, SEED, iterations)
+        return auc_value(models.score(model, judge, KEY).join(labels, KEY), "TARGET", "label") or 0.0
+
+    return max(NETWORK_ITERATIONS, key=quality)
+
+
 def fit_and_score(name: str, inputs: Inputs, progress: str | None = None) -> tuple[DataFrame, object]:
     """Fit model ``name`` on the training rows; return ``(SK_ID_CURR, TARGET)`` scores and the model.
 
@@ -133,7 +149,8 @@ def fit_and_score(name: str, inputs: Inputs, progress: str | None = None) -> tup
         model = kept_boosted_trees(train, progress)
         return models.score(model, test, KEY), model
     if name == "neural_net":
-        model = models.fit_network(train, LABEL, inputs.dimension, NETWORK_LAYERS, SEED, NETWORK_MAX_ITER)
+        model = models.fit_network(train, LABEL, inputs.dimension, NETWORK_LAYERS, SEED,
+                                   network_iterations(train, inputs.dimension))
         return models.score(model, test, KEY), model
     if name == "neural_net_minibatch":
         net, losses = models.fit_minibatch_network(
@@ -156,10 +173,11 @@ def score_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return save_table(spark, scored, f"predictions_{name}")
 
 
-def progress_path(spark: SparkSession, tables_dir: str, name: str, part: str) -> str:
+def progress_path(spark: SparkSession, tables_dir: str, name: str, part: str,
+                  inputs: tuple[str, ...] = CREDIT_TABLES) -> str:
     """Where a fit of ``name`` on these inputs keeps its completed model."""
     settings = json.dumps([name, part, BOOSTED_TREES, SEED], sort_keys=True)
-    signature = input_signature(spark, tables_dir, CREDIT_TABLES, __version__)
+    signature = input_signature(spark, tables_dir, inputs, __version__)
     key = hashlib.sha1((signature + settings).encode()).hexdigest()[:20]
     return output_path(spark, f"models/{name}/{key}")
 
@@ -220,29 +238,62 @@ def training_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...] = MODELS) -> DataFrame:
-    """Holdout ROC AUC of every model, each fitted only on the training part of the split."""
+    """ROC AUC of every model on the public and the private evaluation set.
+
+    Nothing is learned from the applicants of either set or from their histories.
+    """
+    sets = read_table(spark, tables_dir, EVALUATION_TABLE).where(F.col("EVAL_PART").isin("public", "private")).select(
+        KEY, F.col("EVAL_PART").alias("eval_part")).distinct()
     applicants = read_table(spark, tables_dir, "application_train")
-    tagged = holdout_split(applicants, KEY, HOLDOUT_FRACTION, SEED)
-    train_part = tagged.where(F.col("part") == "train").drop("part")
-    holdout = tagged.where(F.col("part") == "holdout").drop("part")
-    tables = reusable_tables(spark, tables_dir, "holdout",
-                             lambda: model_tables(spark, tables_dir, train_part, holdout))
-    labels = tables.test.select(KEY, F.col(LABEL).alias("label"))
-    frames = []
-    cache: dict[bool, Inputs] = {}
+    inputs = (*CREDIT_TABLES, EVALUATION_TABLE)
+    tables = reusable_tables(
+        spark, tables_dir, "evaluation",
+        lambda: model_tables(spark, tables_dir, applicants.join(sets, KEY, "left_anti"),
+                             applicants.join(sets, KEY, "left_semi")), inputs)
+    labels = tables.test.select(KEY, F.col(LABEL).alias("label")).join(sets, KEY)
+    vectors = {scaled: vector_inputs(tables, scaled) for scaled in {name in SCALED for name in names}}
+    judged = []
     for name in names:
-        scaled = name in SCALED
-        if scaled not in cache:
-            cache[scaled] = vector_inputs(tables, scaled)
-        scored, _ = fit_and_score(name, cache[scaled], progress_path(spark, tables_dir, name, "holdout"))
-        stored = save_table(spark, scored, f"holdout_scores_{name}")
-        frames.append(stored.select(KEY, F.col("TARGET").alias("score")).join(labels, KEY)
-                      .withColumn("model", F.lit(name)))
-    both = frames[0]
-    for f in frames[1:]:
-        both = both.unionByName(f)
-    out = roc_auc(both, "score", "label", ["model"])
-    return out.select("model", F.col("rows_used").alias("holdout_rows"), "positives", "auc")
+        scored, _ = fit_and_score(name, vectors[name in SCALED], progress_path(spark, tables_dir, name, "evaluation", inputs))
+        stored = save_table(spark, scored, f"evaluation_scores_{name}")
+        judged.append(stored.join(labels, KEY).withColumn("model", F.lit(name)))
+    return roc_auc(reduce(DataFrame.unionByName, judged), "TARGET", "label", ["model", "eval_part"]).select(
+        "model", "eval_part", F.col("rows_used").alias("holdout_rows"), "positives", "auc")
+
+
+def bands(scored: DataFrame, score: str, label: str, count: int = 10) -> DataFrame:
+    """Rows in ``count`` bands from the highest score to the lowest, with each band's defaults.
+
+    Equal scores are ordered by applicant.  Band sizes differ by at most one,
+    larger bands first; fewer rows than bands get a band each.
+    """
+    rows = scored.count()
+    size, larger = max(1, rows // count), rows % count if rows > count else 0
+    order = F.struct((-F.col(score)).alias("score"), F.col(KEY))
+    numbered = with_row_index(scored.withColumn("order", order), "order", "i")
+    # The first bands hold one row more than the others.
+    ahead = larger * (size + 1)
+    band = F.when(F.col("i") < ahead, F.floor(F.col("i") / (size + 1))).otherwise(
+        larger + F.floor((F.col("i") - ahead) / size)) + 1
+    per_band = numbered.groupBy(band.cast("int").alias("band")).agg(
+        F.count(F.lit(1)).alias("applicants"), F.count_if(F.col(label) == 1).alias("defaults"),
+        F.min(score).alias("min_score"), F.max(score).alias("max_score"))
+    # Windows over one row per band.
+    so_far = F.sum("defaults").over(Window.orderBy("band"))
+    return per_band.select(
+        "band", "applicants", "defaults", (F.col("defaults") / F.col("applicants")).alias("default_rate"),
+        safe_ratio(so_far, F.sum("defaults").over(Window.partitionBy())).alias("captured"), "min_score", "max_score")
+
+
+def score_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Holdout applicants in ten bands from riskiest to safest, by a logistic model that never saw them."""
+    tagged = holdout_split(read_table(spark, tables_dir, "application_train"), KEY, HOLDOUT_FRACTION, SEED)
+    tables = reusable_tables(
+        spark, tables_dir, "holdout",
+        lambda: model_tables(spark, tables_dir, *[tagged.where(F.col("part") == p).drop("part") for p in ("train", "holdout")]))
+    scored, _ = fit_and_score("logistic", vector_inputs(tables, scaled=True))
+    labels = tables.test.select(KEY, F.col(LABEL).alias("label"))
+    return bands(save_table(spark, scored, "holdout_scores").join(labels, KEY), "TARGET", "label")
 
 
 # ---------------------------------------------------------------------------
@@ -259,12 +310,28 @@ def standardized_applicants(spark: SparkSession, tables_dir: str) -> tuple[DataF
     return data, cols, scaler
 
 
-def logistic_regression_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    data, cols, _ = standardized_applicants(spark, tables_dir)
+def applicant_coefficients(spark: SparkSession, tables_dir: str) -> tuple[dict[str, float], float, Standardizer]:
+    """Coefficient per standardised applicant column, intercept and scaler."""
+    data, cols, scaler = standardized_applicants(spark, tables_dir)
     model = models.fit_logistic(data.where(F.col(LABEL).isNotNull()), LABEL, tol=1e-10)
-    coefs = model.coefficients.toArray().tolist()
-    rows = [(c, float(w)) for c, w in zip(cols, coefs)] + [("intercept", float(model.intercept))]
-    return spark.createDataFrame(rows, "term string, coefficient double")
+    return dict(zip(cols, model.coefficients.toArray().tolist())), float(model.intercept), scaler
+
+
+def logistic_regression_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    coefficients, intercept, _ = applicant_coefficients(spark, tables_dir)
+    return spark.createDataFrame([*coefficients.items(), ("intercept", intercept)], "term string, coefficient double")
+
+
+def explain_scores(spark: SparkSession, tables_dir: str, reasons: int = 3) -> DataFrame:
+    """The columns that raise each applicant's predicted risk most; a missing value raises nothing."""
+    coefficients, _, scaler = applicant_coefficients(spark, tables_dir)
+    test = read_table(spark, tables_dir, "application_test")
+    parts = F.array(*[
+        F.struct((-w * (scaler.expression(c) if c in test.columns else F.lit(0.0))).alias("lowers"), F.lit(c).alias("feature"))
+        for c, w in coefficients.items()])
+    ranked = test.select(KEY, F.posexplode(F.slice(F.array_sort(parts), 1, reasons)).alias("position", "part"))
+    return ranked.select(KEY, (F.col("position") + 1).alias("rank"), "part.feature",
+                         (0.0 - F.col("part.lowers")).alias("contribution"))
 
 
 def pca_by_variance(spark: SparkSession, tables_dir: str, variance: float = PCA_VARIANCE) -> DataFrame:

@@ -79,6 +79,8 @@ CREDIT_TABLES = (
     "application_train", "application_test", "bureau", "bureau_balance",
     "previous_application", "pos_cash_balance", "credit_card_balance", "installments_payments",
 )
+# Which labelled applicants are set aside for evaluating models, and in which set.
+EVALUATION_TABLE = "evaluation_split"
 HISTORY_TABLES = ("pos_cash_balance", "credit_card_balance", "installments_payments")
 
 APPLICANT_KEY = "SK_ID_CURR"
@@ -177,6 +179,6 @@ BOOSTED_TREES = {"rounds": 500, "rate": 0.05, "max_depth": 6, "subsample": 0.8,
 PCA_VARIANCE = 0.95
 SVD_COMPONENTS = 50
 NETWORK_LAYERS = (128, 64, 32)
-# L-BFGS iterations of the feed-forward network; longer unregularised runs overfit.
-NETWORK_MAX_ITER = 20
+# L-BFGS iterations tried for the feed-forward network; long unregularised runs overfit.
+NETWORK_ITERATIONS = (10, 20, 40)
 MINIBATCH = {"epochs": 20, "batch": 512, "rate": 0.001, "dropout": 0.3}

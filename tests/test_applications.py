@@ -39,7 +39,7 @@ def test_auc_with_ties_counts_half(spark):
 def test_row_index_spans_buckets(spark):
     from riskfold.operators.ranking import with_row_index
     df = spark.range(0, 5000).selectExpr("id * 7 % 5003 AS k")
-    out = with_row_index(df, "k", bucket_rows=300).toPandas().sort_values("k")
+    out = with_row_index(df, "k", buckets=7).toPandas().sort_values("k")
     assert out["row_index"].tolist() == list(range(5000))
 
 
@@ -83,3 +83,27 @@ def test_application_features_same_columns_for_train_and_test(spark, small_dir):
     assert (pdf["part"] == "train").sum() == n_train and (pdf["part"] == "test").sum() == n_test
     features = [c for c in pdf.columns if c not in ("SK_ID_CURR", "TARGET", "part")]
     assert features and pdf[features].notna().all().all()
+
+
+def test_drift_matches_counts_by_hand(spark, tables):
+    import numpy as np
+    import pandas as pd
+    train, test = (pd.read_parquet(f"{tables}/{t}.parquet") for t in ("application_train", "application_test"))
+    out = A.feature_drift(spark, tables).toPandas().set_index("column_name")
+    assert set(out.index) == set(train.columns) - {"SK_ID_CURR", "TARGET"}
+    for c in out.index:
+        if pd.api.types.is_numeric_dtype(train[c]):
+            known = np.sort(train[c].dropna().to_numpy(dtype=float))
+            cuts = sorted({known[-(-k * len(known) // 10) - 1] for k in range(1, 10)}) if len(known) else []
+            group = lambda v: np.where(v.isna(), -1, np.searchsorted(cuts, v.to_numpy(dtype=float)))
+        else:
+            group = lambda v: v.where(v.notna(), "(missing)").to_numpy()
+        p, q = (pd.Series(group(t[c])).value_counts(normalize=True) for t in (train, test))
+        both = pd.concat([p, q], axis=1).fillna(0).clip(lower=0.0001).to_numpy()
+        assert out.loc[c, "groups"] == len(both), c
+        assert np.isclose(out.loc[c, "psi"], ((both[:, 1] - both[:, 0]) * np.log(both[:, 1] / both[:, 0])).sum()), c
+
+
+def test_equal_tables_do_not_drift(spark, tiny_dir):
+    train = A.read_table(spark, tiny_dir, "application_train")
+    assert A.drift(train, train, train.columns).where("psi != 0").count() == 0

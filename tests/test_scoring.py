@@ -92,8 +92,9 @@ def test_network_bytes_round_trip():
 @pytest.mark.parametrize("name,floor", [("logistic", 0.62), ("random_forest", 0.62), ("neural_net", 0.6)])
 def test_holdout_auc_reaches_its_floor(spark, data_dir, name, floor):
     out = scoring.compare_models(spark, data_dir, names=(name,)).toPandas()
-    assert out["holdout_rows"].iloc[0] > 1000
-    assert out["auc"].iloc[0] >= floor
+    sets = run_sql(data_dir, f"SELECT EVAL_PART, count(*) AS n FROM '{data_dir}/evaluation_split.parquet' GROUP BY EVAL_PART")
+    assert dict(zip(out["eval_part"], out["holdout_rows"])) == dict(zip(sets["EVAL_PART"], sets["n"]))
+    assert (out["auc"] >= floor).all()
 
 
 def test_predictions_csv_round_trip(spark, small_dir):
@@ -133,3 +134,55 @@ def test_completed_boosting_fit_is_kept(spark, tmp_path):
         S.BOOSTED_TREES.update(saved)
     assert again.toDebugString == first.toDebugString
     assert again.getNumTrees == 3
+
+
+def test_bands_are_consecutive_and_differ_by_at_most_one_row(spark):
+    rows = [(i, float((i * 7) % 5) / 5, int(i % 4 == 0)) for i in range(23)]
+    scored = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET double, label int")
+    out = scoring.bands(scored, "TARGET", "label").orderBy("band").collect()
+    ordered = sorted(rows, key=lambda r: (-r[1], r[0]))
+    defaults = 0
+    for band, chunk in zip(out, np.array_split(np.array(ordered), 10)):
+        defaults += chunk[:, 2].sum()
+        assert (band.applicants, band.defaults) == (len(chunk), chunk[:, 2].sum())
+        assert (band.min_score, band.max_score) == (chunk[:, 1].min(), chunk[:, 1].max())
+        assert band.captured == pytest.approx(defaults / 6)
+    assert scoring.bands(scored.limit(3), "TARGET", "label").count() == 3
+    assert scoring.bands(scored.limit(0), "TARGET", "label").count() == 0
+
+
+def test_score_bands_put_most_defaults_in_the_riskier_half(spark, data_dir):
+    out = scoring.score_bands(spark, data_dir).toPandas().set_index("band")
+    assert out.loc[5, "captured"] >= 0.6
+
+
+def test_reasons_are_the_largest_contributions(spark, small_dir):
+    out = scoring.explain_scores(spark, small_dir).toPandas()
+    weights = scoring.logistic_regression_coefficients(spark, small_dir).toPandas().set_index("term")["coefficient"]
+    from riskfold.plans.applications import standardize_stats
+    stats = standardize_stats(spark, small_dir).toPandas().set_index("column_name")
+    test = run_sql(small_dir, "SELECT * FROM application_test").set_index("SK_ID_CURR")
+    parts = ((test[stats.index] - stats["mean"]) / stats["scale"]).astype(float).fillna(0.0) * weights[stats.index]
+    best = np.sort(parts.to_numpy(), axis=1)[:, ::-1][:, :3]
+    got = out.pivot(index="SK_ID_CURR", columns="rank", values="contribution").loc[parts.index]
+    assert np.allclose(got.to_numpy(), best, atol=1e-6)
+    assert not out.duplicated(["SK_ID_CURR", "feature"]).any()
+
+
+def test_evaluation_applicants_teach_nothing(spark, small_dir):
+    """Other histories of the applicants set aside leave all features of the others as they are."""
+    from riskfold.operators.stats import column_means
+    from riskfold.plans.bureau import BUREAU_FILL_COLUMNS, bureau_features
+    from riskfold.plans.cleaning import cleaned_history
+    from riskfold.sources.tables import read_table
+    learners = read_table(spark, small_dir, "application_train").where("SK_ID_CURR % 2 = 0").select("SK_ID_CURR")
+    own = read_table(spark, small_dir, "bureau").join(learners, "SK_ID_CURR", "left_semi")
+    mean = column_means(own, BUREAU_FILL_COLUMNS)["DAYS_CREDIT_ENDDATE"]
+    gaps = read_table(spark, small_dir, "bureau").groupBy("SK_ID_CURR").agg({"DAYS_CREDIT_ENDDATE": "count"}).where(
+        "`count(DAYS_CREDIT_ENDDATE)` = 0")
+    filled = bureau_features(spark, small_dir, learners).join(gaps, "SK_ID_CURR", "left_semi").toPandas()
+    assert len(filled) and np.allclose(filled["DAYS_CREDIT_ENDDATE"], mean)
+    payments = read_table(spark, small_dir, "installments_payments")
+    median = payments.join(learners, "SK_ID_CURR", "left_semi").selectExpr("median(AMT_PAYMENT)").first()[0]
+    unpaid = cleaned_history(spark, small_dir, "installments_payments", learners).subtract(payments).toPandas()
+    assert len(unpaid) and np.allclose(unpaid["AMT_PAYMENT"], median)
