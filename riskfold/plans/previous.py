@@ -189,10 +189,9 @@ def instalment_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     loans = _attach_applicant(spark, tables_dir, instalment_loan_stats(spark, tables_dir))
     second = {"nunique": "sum", "max": "max", "min": "min", "mean": "mean", "sum": "sum"}
     outputs = [(f"{c}_{s}", f"{c}_{s}", second[s]) for c, stats in INSTALMENT_LOAN_SPEC for s in stats]
-    aggs = aggregate_named(loans, "SK_ID_CURR", outputs).withColumnRenamed("SK_ID_CURR", "__k")
-    counts = loans.groupBy("SK_ID_CURR").agg(F.count(F.lit(1)).alias("loans")).withColumnRenamed("SK_ID_CURR", "__k")
-    return counts.join(aggs, "__k").select(
-        F.col("__k").alias("SK_ID_CURR"), "loans",
+    rolled = aggregate_named(loans.withColumn("loans", F.lit(1)), "SK_ID_CURR", [("loans", "loans", "sum"), *outputs])
+    return rolled.select(
+        "SK_ID_CURR", F.col("loans").cast("long").alias("loans"),
         *[(F.col(n).cast("long") if n.startswith("NUM_") else F.col(n)).alias(n) for n, _, _ in outputs],
     )
 
