@@ -28,9 +28,20 @@ HEX = r"[0-9a-f]{16,}"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 WINDOW = 24
-#: Bits per character from which a window counts as random, by the class of the candidate's characters.
-HEX_CLASS, HEX_BITS = r"^[0-9A-Fa-f]+$", 3.0
-MIXED_CLASS, MIXED_BITS = r"^(?=.*[0-9])(?=.*[A-Za-z])", 4.0
+#: Parts of a candidate that are also judged by themselves, such as a key after a prefix.
+PART = r"[A-Za-z0-9]{24,}"
+#: Only strings with digits and letters are judged.
+MIXED = r"^(?=.*[0-9])(?=.*[A-Za-z])"
+#: Bits per character from which a window counts as random; the first class that fits a string decides.
+#: About 99% of random windows over each alphabet reach its limit; for upper case that is base32.
+CLASS_BITS = (
+    (r"^[0-9A-Fa-f]+$", 3.0),
+    (r"^[0-9A-Z]+$", 3.5),
+    (r"^[0-9a-z]+$", 3.6),
+    (r"^(?=.*[a-z])(?=.*[A-Z])", 3.85),
+)
+#: Strings of one case with symbols are often paths or titles in URLs.
+OTHER_BITS = 4.0
 ALLOWED = (
     r"(?i)example|sample|dummy|changeme|placeholder|your[_-]",
     r"(.)\1{7}",
@@ -134,13 +145,21 @@ def _always(hit: Column) -> Column:
     return F.lit(True)
 
 
+def _least_bits(string: Column) -> Column:
+    bits = F.lit(OTHER_BITS)
+    for pattern, least in reversed(CLASS_BITS):
+        bits = F.when(string.rlike(pattern), least).otherwise(bits)
+    return bits
+
+
 def _looks_random(allowed: tuple[str, ...]) -> Callable[[Column], Column]:
     def holds(hit: Column) -> Column:
         listed = F.lit(False)
         for pattern in allowed:
             listed = listed | hit.rlike(pattern)
-        bits = F.when(hit.rlike(HEX_CLASS), HEX_BITS).otherwise(MIXED_BITS)
-        return F.when(~hit.rlike(MIXED_CLASS) | listed, False).otherwise(peak_entropy(hit) >= bits)
+        strings = F.array_distinct(F.concat(F.array(hit), F.regexp_extract_all(hit, F.lit(PART), F.lit(0))))
+        return F.when(~hit.rlike(MIXED) | listed, False).otherwise(F.exists(
+            F.filter(strings, lambda s: s.rlike(MIXED)), lambda s: peak_entropy(s) >= _least_bits(s)))
 
     return holds
 
