@@ -6,7 +6,8 @@ them borrows from its registered domain, that from its public suffix, and that
 from all pages: each level's share of bad pages is the mean of a beta prior for
 the level below, and the prior's strength is learned from how much the shares
 below differ from it.  A host is blocked once even the low end of its posterior
-exceeds a limit, so one without a record of its own is seldom blocked.
+is clearly worse than the share of all pages, so one without a record of its
+own is seldom blocked.
 """
 
 from __future__ import annotations
@@ -34,14 +35,17 @@ RULES = (
 )
 #: Public suffixes of more than one label; any other host's suffix is its last label.
 LONG_SUFFIXES = ("co.uk", "org.uk", "ac.uk", "com.au", "co.nz", "co.jp", "com.br", "co.in", "co.za")
-#: A host is blocked if its share of bad pages exceeds this with the confidence of ``DEVIATIONS``.
-MOST_BAD = 0.5
+#: A host is blocked if the odds that a page of it is bad exceed those of all pages so many times,
+#: with the confidence of ``DEVIATIONS``.  At 1, half of all large hosts would go.
+TIMES_WORSE = 2.0
 DEVIATIONS = 1.645
 WEAKEST, STRONGEST = 1.0, 1000.0
 #: The pages of one host are spread over so many parts when they meet its record.
 HOST_PARTS = 32
 #: A page is junk if runs of symbols break up more than this share of its words.
 JUNK_SHARE = 0.3
+#: Words in a URL that speak for spam, gambling, adult content or advertising.
+UNWANTED = r"(?i)(?:^|[^a-z])(?:ads|adult|bets|betting|casinos?|escorts?|pills|poker|porn|spam|viagra|warez|xxx)(?:[^a-z]|$)"
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -93,7 +97,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """Posterior share of bad pages for each host of ``outcomes`` (host, bad).
 
     ``bad`` is true, false, or null for a page without a known outcome.
-    Returns (host, pages, share, low): known outcomes, mean and low end.
+    Returns (host, pages, share, low, overall): known outcomes, mean and low
+    end, and the share of bad pages among all.
     """
     known = F.col("bad").isNotNull()
     hosts = outcomes.groupBy("host").agg(
@@ -116,7 +121,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     domains = shrunk(domains.join(parent(suffixes, "suffix"), "suffix"))
     hosts = shrunk(hosts.join(parent(domains, "domain"), "domain"))
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("weight") + 1))
-    return hosts.select("host", "pages", "share", (F.col("share") - DEVIATIONS * deviation).alias("low"))
+    return hosts.select("host", "pages", "share", (F.col("share") - DEVIATIONS * deviation).alias("low"),
+                        F.lit(overall).alias("overall"))
 
 
 def is_junk(html: Column) -> Column:
@@ -126,7 +132,13 @@ def is_junk(html: Column) -> Column:
         F.regexp_count(text, F.lit(WORD)), F.lit(0)) > JUNK_SHARE
 
 
-def judge_urls(pages: DataFrame, url_col: str, outcome_col: str, rules: tuple[Rule, ...] = RULES, most_bad: float = MOST_BAD) -> DataFrame:
+def is_bad(url: Column, html: Column) -> Column:
+    """Whether a page is junk or its URL has an unwanted word; null if neither its URL nor its text tells."""
+    return F.when(url.rlike(UNWANTED), True).otherwise(is_junk(html))
+
+
+def judge_urls(pages: DataFrame, url_col: str, outcome_col: str, rules: tuple[Rule, ...] = RULES,
+               times_worse: float = TIMES_WORSE) -> DataFrame:
     """``pages`` with host, path, rule and verdict (``allow`` or ``block``), replacing columns of these names.
 
     ``outcome_col`` names a boolean column: true for pages known to be bad,
@@ -136,7 +148,8 @@ def judge_urls(pages: DataFrame, url_col: str, outcome_col: str, rules: tuple[Ru
     rows = pages.select(F.struct("*").alias("page"), host.alias("host"), path.alias("path"))
     rows = rows.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
     record = host_reputation(rows.select("host", F.col("page")[outcome_col].alias("bad")))
-    blocked = record.where(F.col("low") > most_bad).select(
+    low, overall = F.col("low"), F.col("overall")
+    blocked = record.where(low * (1 - overall) > times_worse * overall * (1 - low)).select(
         "host", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"), F.lit("block").alias("judged"))
     new = ("host", "path", "rule", "verdict")
     rows = rows.withColumn("part", F.pmod(F.hash(F.col("page")[url_col]), F.lit(HOST_PARTS)))
@@ -149,7 +162,7 @@ def judge_urls(pages: DataFrame, url_col: str, outcome_col: str, rules: tuple[Ru
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per page: host, path, the rule that decides it, if any, and whether it is allowed.
 
-    Pages that no rule decides follow how much junk their host is known to serve.
+    Pages that no rule decides follow how many bad pages their host is known to serve.
     """
-    pages = read_text_table(spark, tables_dir, "pages").select("page_id", "url", is_junk(F.col("html")).alias("junk"))
-    return judge_urls(pages, "url", "junk").drop("url", "junk")
+    pages = read_text_table(spark, tables_dir, "pages").select("page_id", "url", is_bad(F.col("url"), F.col("html")).alias("bad"))
+    return judge_urls(pages, "url", "bad").drop("url", "bad")
