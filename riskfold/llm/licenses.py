@@ -1,16 +1,17 @@
 """Find licence notices in texts and measure how far their wording departs from the standard one.
 
-Lines that mention licensing are candidates.  Each is compressed with the
-standard wording of every licence as a raw dictionary; the more a dictionary
-shortens it, the more likely the licence.  The best ones are then confirmed by
-counting the words that would have to change.
+Words that mention licensing are cues.  The words around each, across line
+breaks, are aligned with the standard wordings: a notice is any stretch that few
+changed words turn into one, if it names the same licence and version.  Where
+notices overlap, the one that agrees in most words stays.  How much a
+dictionary of the licence's wordings shortens the stretch is given as well.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
-from difflib import SequenceMatcher
 
 import pyarrow as pa
 import zstandard
@@ -44,79 +45,115 @@ NOTICES = {
     "MPL-2.0": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",),
     "all rights reserved": ("All rights reserved.",),
 }
-CANDIDATE = r"(?i)licen[cs]e|creative commons|\bCC0?\b|rights reserved|permission is hereby|redistribution and use|waived all copyright"
-#: Licences whose wording is compared, best size reduction first, and the share of words that may differ.
-CONFIRMED, MOST_DIFFERENT = 3, 0.25
+CANDIDATE = (r"(?i)licen[cs]e|creative\W+commons|\bCC0?\b|rights\W+reserved|permission\W+is\W+hereby"
+             r"|redistribution\W+and\W+use|waived\W+all\W+copyright")
+#: The share of a wording's words that may differ.
+MOST_DIFFERENT = 0.25
+#: Words that tell licences apart, besides numbers; a notice must have those of the wording and no others.
+NAMING = frozenset("affero apache bsd cc cc0 gnu lesser library mit mozilla nc nd noderivatives noncommercial sa sharealike".split())
 _WORDS = re.compile(r"[\w.]*\w")
+_VERSION = re.compile(r"^v(?=\d)|(?<=\d)\.0$")
+_CHANGE = 1 << 32
 
 
-def word_changes(words: list[str], notice: list[str]) -> int:
-    """Words to change, add or drop to turn the best part of ``words`` into ``notice``."""
-    matcher = SequenceMatcher(None, words, notice, autojunk=False)
-    steps = [s for s in matcher.get_opcodes()]
-    if steps and steps[0][0] == "delete":  # words before the notice
-        steps = steps[1:]
-    if steps and steps[-1][0] == "delete":  # and after it
-        steps = steps[:-1]
-    return sum(max(b - a, d - c) for kind, a, b, c, d in steps if kind != "equal")
+def _normal(word: str) -> str:
+    return _VERSION.sub("", word.lower())
+
+
+def _names(words: list[str]) -> list[str]:
+    return [w for w in words if w in NAMING or w[0].isdigit()]
+
+
+def alignments(words: list[str], notice: list[str], most: float) -> Iterator[tuple[int, int, int]]:
+    """(changes, start, end) of the best stretch up to each word, if at most ``most`` changes turn it into ``notice``.
+
+    A change replaces, adds or drops a word.  Each entry of the column holds
+    changes times ``_CHANGE`` less the start, so the least has fewest changes
+    and is shortest among equals.
+    """
+    column = [i * _CHANGE for i in range(len(notice) + 1)]
+    for at, word in enumerate(words, 1):
+        diagonal, column[0] = column[0], -at
+        for i, expected in enumerate(notice, 1):
+            kept = diagonal if word == expected else diagonal + _CHANGE
+            diagonal = column[i]
+            column[i] = min(kept, diagonal + _CHANGE, column[i - 1] + _CHANGE)
+        changes = -(-column[-1] // _CHANGE)
+        if changes <= most:
+            yield changes, changes * _CHANGE - column[-1], at
 
 
 class LicenceScanner:
     def __init__(self, notices: dict[str, tuple[str, ...]]):
         settings = zstandard.ZstdCompressionParameters.from_level(3, write_content_size=False, write_dict_id=False)
+        self.cue = re.compile(CANDIDATE)
         self.plain = zstandard.ZstdCompressor(compression_params=settings)
-        self.notices = {}
+        self.known, self.wordings = {}, []
         for name, wordings in notices.items():
-            raw = "\n".join(wordings).encode()
-            known = zstandard.ZstdCompressionDict(raw, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.notices[name] = (zstandard.ZstdCompressor(compression_params=settings, dict_data=known),
-                                  [_WORDS.findall(w.lower()) for w in wordings])
-
-    def identify(self, line: str) -> tuple[str, float, int] | None:
-        """Licence, size reduction and changed words of a line, if it holds a notice."""
-        raw = line.encode("utf-8", "replace")
-        size = len(self.plain.compress(raw))
-        reductions = sorted(((1 - len(c.compress(raw)) / size, name) for name, (c, _) in self.notices.items()),
-                            key=lambda r: (-r[0], r[1]))
-        words = _WORDS.findall(line.lower())
-        best = None
-        for reduction, name in reductions[:CONFIRMED]:
-            for notice in self.notices[name][1]:
-                changes = word_changes(words, notice)
-                if changes <= MOST_DIFFERENT * len(notice) and (best is None or changes < best[2]):
-                    best = (name, reduction, changes)
-        return best
+            raw = zstandard.ZstdCompressionDict("\n".join(wordings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            self.known[name] = zstandard.ZstdCompressor(compression_params=settings, dict_data=raw)
+            for wording in wordings:
+                words = [_normal(w) for w in _WORDS.findall(wording)]
+                self.wordings.append((name, words, _names(words)))
+        longest = max((len(words) for _, words, _ in self.wordings), default=0)
+        self.reach = int(longest * (1 + MOST_DIFFERENT)) + 1
+
+    def _stretches(self, text: str, starts: list[int]) -> list[list[int]]:
+        """First and last word, exclusive, of the surroundings of all cues."""
+        found: list[list[int]] = []
+        for cue in self.cue.finditer(text):
+            at = bisect_right(starts, cue.start()) - 1
+            first, last = max(0, at - self.reach), min(len(starts), at + self.reach + 1)
+            if found and first <= found[-1][1]:
+                found[-1][1] = last
+            else:
+                found.append([first, last])
+        return found
+
+    def notices(self, text: str) -> list[tuple[str, int, int, float, int, str]]:
+        """Licence, start, end, size reduction, changed words and wording of every notice, by start."""
+        spans = [m.span() for m in _WORDS.finditer(text)]
+        chosen = []
+        for first, last in self._stretches(text, [a for a, _ in spans]):
+            words = [_normal(text[a:b]) for a, b in spans[first:last]]
+            present, found = set(words), []
+            for name, notice, names in self.wordings:
+                if present.issuperset(names):
+                    found += [(2 * changes - len(notice), start, end, changes, name)
+                              for changes, start, end in alignments(words, notice, MOST_DIFFERENT * len(notice))
+                              if _names(words[start:end]) == names]
+            taken = bytearray(len(words))
+            for _, start, end, changes, name in sorted(found):
+                if not any(taken[start:end]):
+                    taken[start:end] = b"\1" * (end - start)
+                    chosen.append((name, spans[first + start][0], spans[first + end - 1][1], changes))
+        return [(name, start, end, self._reduction(name, text[start:end]), changes, text[start:end])
+                for name, start, end, changes in sorted(chosen, key=lambda c: c[1])]
+
+    def _reduction(self, name: str, wording: str) -> float:
+        raw = wording.encode("utf-8", "replace")
+        return 1 - len(self.known[name].compress(raw)) / len(self.plain.compress(raw))
 
 
 def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   notices: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """One row per licence notice: (id, license, start, end, reduction, changed_words, wording).
 
-    ``start`` and ``end`` bound the line in code points; ``reduction`` is the
+    ``start`` and ``end`` bound the notice in code points; ``reduction`` is the
     share of its compressed size that the licence's wording saves.  Null texts
     and texts without a notice have no rows; repeated rows have theirs each.
     """
     chosen = notices or NOTICES
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanner, cue = LicenceScanner(chosen), re.compile(CANDIDATE)
-        seen: dict[str, tuple | None] = {}
+        scanner = LicenceScanner(chosen)
         names = [id_col, "license", "start", "end", "reduction", "changed_words", "wording"]
         for batch in batches:
             rows, found = [], []
             for i, text in enumerate(batch.column(1).to_pylist()):
-                at = 0
-                for line in text.split("\n"):
-                    if cue.search(line):
-                        if line not in seen:
-                            if len(seen) > 10_000:
-                                seen.clear()
-                            seen[line] = scanner.identify(line)
-                        if seen[line]:
-                            name, reduction, changes = seen[line]
-                            rows.append(i)
-                            found.append((name, at, at + len(line), reduction, changes, line))
-                    at += len(line) + 1
+                notices = scanner.notices(text)
+                rows += [i] * len(notices)
+                found += notices
             columns = list(zip(*found)) or [[]] * 6
             kinds = [pa.string(), pa.int64(), pa.int64(), pa.float64(), pa.int64(), pa.string()]
             yield pa.RecordBatch.from_arrays(
