@@ -13,6 +13,9 @@ in another document or the same.  The work is split without losing any match:
    longest previous factor.  Ties over the full length are in order of position,
    so a suffix has an earlier match if it equals its predecessor and a later one
    if it equals its successor.
+4. An anchor with too many strings for one task is split by what equal strings
+   share: first the bytes common to a few neighbouring places, then the whole
+   string.  Hashes of these are counted, so no task holds the group.
 
 Either all copies of a passage can be removed or all but the first.
 """
@@ -24,7 +27,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskfold.llm.text import read_text_table, stored
@@ -33,6 +36,8 @@ MIN_BYTES = 400
 ANCHOR_BYTES = 64
 #: Bytes of text whose anchors are found in one go, and suffixes that are sorted in one go.
 CHUNK, SUFFIXES = 1 << 18, 50_000
+#: Neighbouring places that are judged together first, and parts over which the rows of one group are spread.
+PLACES, PARTS = 16, 16
 _BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 
@@ -195,6 +200,51 @@ def _compare(cut: DataFrame, min_bytes: int) -> DataFrame:
     return ordered.mapInArrow(compared, f"anchor bigint, snippet bigint, earlier {run}, repeated {run}")
 
 
+def _with_equals(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` that share ``keys`` with others, and the ``earliest`` of them."""
+    groups = rows.groupBy(*keys).agg(F.count("*").alias("n"), F.min("first").alias("earliest")).where("n > 1").drop("n")
+    spread = groups.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    return rows.withColumn("part", F.pmod("snippet", F.lit(PARTS)).cast("int")).join(spread, [*keys, "part"])
+
+
+def _as_runs(places: Column) -> Column:
+    """Runs of consecutive numbers in a sorted array."""
+    following = F.transform(places, lambda x: x + 1)
+    return F.zip_with(F.array_except(places, following), F.array_except(following, places),
+                      lambda a, b: F.struct(a.alias("from"), b.alias("to")))
+
+
+def _compare_large(cut: DataFrame, min_bytes: int) -> DataFrame:
+    """What ``_compare`` returns, for anchors with any number of strings; snippets without a match have no row."""
+    place, strings = F.col("place"), F.col("strings")
+    # A string's distance to its anchor sets its range; all strings of a range have these bytes in common.
+    ranges = cut.select("anchor", "snippet", "first", "place", "text", F.explode(F.sequence(
+        F.floor((place - strings + 1) / PLACES), F.floor(place / PLACES))).alias("range"))
+    common = F.substr("text", (place - F.col("range") * PLACES + 1).cast("int"), F.lit(min_bytes - PLACES + 1))
+    ranges = ranges.select("anchor", "snippet", "first", "range", F.xxhash64(common).alias("common"))
+    open_ranges = _with_equals(ranges, ["anchor", "range", "common"]).groupBy("anchor", "snippet").agg(
+        F.collect_list("range").alias("ranges"))
+    starts = F.flatten(F.transform("ranges", lambda r: F.sequence(
+        F.greatest(F.lit(0), place - r * PLACES - PLACES + 1), F.least(strings - 1, place - r * PLACES))))
+    single = cut.join(open_ranges, ["anchor", "snippet"]).select(
+        "anchor", "snippet", "first", "place", "text", F.explode(starts).alias("at"))
+    single = single.select("anchor", "snippet", "first", "at", (place - F.col("at")).alias("distance"),
+                           F.xxhash64(F.substr("text", (F.col("at") + 1).cast("int"), F.lit(min_bytes))).alias("string"))
+    is_earliest = F.col("first").eqNullSafe(F.col("earliest"))
+    return _with_equals(single, ["anchor", "distance", "string"]).groupBy("anchor", "snippet").agg(
+        _as_runs(F.sort_array(F.collect_list(F.when(~is_earliest, F.col("at"))))).alias("earlier"),
+        _as_runs(F.sort_array(F.collect_list("at"))).alias("repeated"))
+
+
+def _compare_all(rows: DataFrame, mixed: DataFrame, min_bytes: int) -> DataFrame:
+    large = stored(mixed.groupBy("anchor").agg(F.sum("strings").alias("n")).where(F.col("n") > SUFFIXES).select("anchor"))
+    if large.isEmpty():
+        return _compare(_cut_out(rows, mixed, min_bytes), min_bytes)
+    # There are few large anchors: each has over SUFFIXES strings.
+    chosen = lambda how: _cut_out(rows, mixed.join(F.broadcast(large), "anchor", how), min_bytes)
+    return _compare(chosen("left_anti"), min_bytes).unionByName(_compare_large(stored(chosen("left_semi")), min_bytes))
+
+
 def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = MIN_BYTES,
                     keep_first: bool = True) -> DataFrame:
     """(id, text, removed, kept): each row's text, the byte ranges removed from it, and the bytes left.
@@ -214,7 +264,7 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     distinct = stored(hits.groupBy("anchor", "snippet").agg(
         F.count("*").alias("copies"), F.min(F.struct("id", "text_key", "start")).alias("first"),
         F.first("strings").alias("strings"), F.first("place").alias("place"), F.first("mixed").alias("mixed")))
-    compared = _compare(_cut_out(rows, distinct.where("mixed"), min_bytes), min_bytes)
+    compared = _compare_all(rows, distinct.where("mixed"), min_bytes)
     judged = distinct.select("anchor", "snippet", "copies", "first").join(compared, ["anchor", "snippet"], "left")
 
     every = F.array(F.struct(F.lit(0).cast("long").alias("from"), F.col("strings").alias("to")))
