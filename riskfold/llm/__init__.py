@@ -12,6 +12,7 @@ the job that applies it to the tables of a folder:
 * ``licenses``         licence notices and how far their wording departs from the standard one.
 * ``near_duplicates``  groups of near-identical documents by SimHash.
 * ``packing``          fixed-length token sequences with little padding.
+* ``manifest``         one digest for a whole dataset, and a proof for each row.
 * ``reputation``       hosts to block or allow, from rules and labelled pages.
 
 Nothing else in the library imports this package.
