@@ -36,7 +36,7 @@ TOP = 2000
 UNKNOWN = "und"
 BREAKS = ".,;:!?\n\v\f\r"
 #: Bytes of text that are sorted in one go, and whose suffixes fill a bucket on average.
-CHUNK, BUCKET = 8 << 20, 16 << 20
+CHUNK, BUCKET = 8 << 20, 4 << 20
 #: Places in the texts that are looked at for each splitter; more make buckets more alike.
 SAMPLES = 16
 _KIND = np.zeros(256, np.uint8)
@@ -97,12 +97,12 @@ def sorted_suffixes(texts: list[bytes], langs: list[bytes], splitters: list[list
         if len(rows):
             used, local = np.unique(np.append(0, suffixes[:, order[rows]]), return_inverse=True)
             yield (int(bucket[rows[0]]), vocabulary.take(pa.array(used[1:] - 1)),
-                   local[1:].astype(np.int32).reshape(len(suffixes), -1), counts[rows])
+                   local[1:].astype(np.min_scalar_type(len(used))).reshape(len(suffixes), -1), counts[rows].astype(np.int32))
 
 
 def frequent_prefixes(suffixes: np.ndarray, counts: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
     """(a suffix, words, count) of each prefix that ``counts`` make occur at least ``least`` times."""
-    partitions = [(np.arange(suffixes.shape[1]), 0)]
+    partitions = [(np.arange(suffixes.shape[1], dtype=np.int32), 0)]
     while partitions:
         pointers, depth = partitions.pop()
         if counts[pointers].sum() < least:
@@ -125,7 +125,7 @@ def count_bucket(words: list[pa.Array], suffixes: list[np.ndarray], counts: np.n
     numbers, vocabulary = _numbered(pa.concat_arrays([*words, pa.array(marks, pa.large_binary())]))
     local = np.split(numbers, np.cumsum([len(w) for w in words]))
     # Number 0 in a suffix stands for its end.
-    suffixes = np.concatenate([np.where(s == 0, 0, of[s - 1]) for s, of in zip(suffixes, local)], 1)
+    suffixes = np.concatenate([np.append(0, of).astype(np.int32)[s] for s, of in zip(suffixes, local)], 1)
     vocabulary = vocabulary.to_pylist()
     found = {tuple(vocabulary[w - 1] for w in suffixes[:depth, i]): n for i, depth, n in frequent_prefixes(suffixes, counts, least)}
     at = 0
@@ -173,20 +173,21 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                         part["text"].to_pylist(), part["lang"].to_pylist(), splitters.value, max_words):
                     yield pa.RecordBatch.from_arrays([
                         pa.array([bucket]), pa.array([words.to_pylist()], pa.list_(pa.binary())),
-                        pa.array([suffixes.tobytes()]), pa.array([counts.astype(np.int64).tobytes()])],
-                        ["bucket", "words", "suffixes", "counts"])
+                        pa.array([suffixes.dtype.str]), pa.array([suffixes.tobytes()]), pa.array([counts.tobytes()])],
+                        ["bucket", "words", "kind", "suffixes", "counts"])
 
     def counted(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
-        suffixes = [np.frombuffer(s, np.int32).reshape(max_words + 1, -1) for s in table["suffixes"].to_pylist()]
-        counts = np.concatenate([np.frombuffer(c, np.int64) for c in table["counts"].to_pylist()])
+        suffixes = [np.frombuffer(s.as_buffer(), kind.as_py()).reshape(max_words + 1, -1)
+                    for s, kind in zip(table["suffixes"], table["kind"])]
+        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int32) for c in table["counts"]])
         words = [w.values.cast(pa.large_binary()) for w in table["words"]]
         found = count_bucket(words, suffixes, counts, splitters.value[max(0, bucket - 1):bucket + 1], min_count)
         return pa.table({"prefix": pa.array([[w.decode() for w in p] for p in found], pa.list_(pa.string())),
                          "n": pa.array(list(found.values()), pa.int64())})
 
     binary = rows.select(F.col("text").cast("binary"), F.col("lang").cast("binary"))
-    buckets = binary.mapInArrow(routed, "bucket bigint, words array<binary>, suffixes binary, counts binary")
+    buckets = binary.mapInArrow(routed, "bucket bigint, words array<binary>, kind string, suffixes binary, counts binary")
     parts = buckets.groupBy("bucket").applyInArrow(counted, "prefix array<string>, n bigint")
     whole = parts.groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     return whole.select(F.col("prefix")[0].alias("lang"), F.slice("prefix", 2, max_words).alias("words"), "n")
