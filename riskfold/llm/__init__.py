@@ -13,6 +13,7 @@ the job that applies it to the tables of a folder:
 * ``near_duplicates``  groups of near-identical documents by SimHash.
 * ``packing``          fixed-length token sequences with little padding.
 * ``manifest``         one digest for a whole dataset, and a proof for each row.
+* ``passages``         passages that an earlier document already has, word for word.
 * ``phrases``          frequent phrases, and those whose words attract each other.
 * ``reputation``       hosts to block or allow, from rules and labelled pages.
 
