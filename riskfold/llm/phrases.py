@@ -19,11 +19,13 @@ Phrases are counted by sorting suffixes, so that all occurrences of one meet:
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ TOP = 2000
 UNKNOWN = "und"
 BREAKS = ".,;:!?\n\v\f\r"
 #: Bytes of text that are sorted in one go, and whose suffixes fill a bucket on average.
-CHUNK, BUCKET = 8 << 20, 4 << 20
+CHUNK, BUCKET = 8 << 20, 8 << 20
 #: Places in the texts that are looked at for each splitter; more make buckets more alike.
 SAMPLES = 16
 _KIND = np.zeros(256, np.uint8)
@@ -171,23 +173,19 @@ def count_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                 part = batch.slice(at, end - at)
                 for bucket, words, suffixes, counts in sorted_suffixes(
                         part["text"].to_pylist(), part["lang"].to_pylist(), splitters.value, max_words):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([bucket]), pa.array([words.to_pylist()], pa.list_(pa.binary())),
-                        pa.array([suffixes.dtype.str]), pa.array([suffixes.tobytes()]), pa.array([counts.tobytes()])],
-                        ["bucket", "words", "kind", "suffixes", "counts"])
+                    packed = zstandard.compress(pickle.dumps((words.to_pylist(), suffixes, counts)), 1)
+                    yield pa.RecordBatch.from_arrays([pa.array([bucket]), pa.array([packed])], ["bucket", "part"])
 
     def counted(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
-        suffixes = [np.frombuffer(s.as_buffer(), kind.as_py()).reshape(max_words + 1, -1)
-                    for s, kind in zip(table["suffixes"], table["kind"])]
-        counts = np.concatenate([np.frombuffer(c.as_buffer(), np.int32) for c in table["counts"]])
-        words = [w.values.cast(pa.large_binary()) for w in table["words"]]
-        found = count_bucket(words, suffixes, counts, splitters.value[max(0, bucket - 1):bucket + 1], min_count)
+        words, suffixes, counts = zip(*[pickle.loads(zstandard.decompress(p.as_buffer())) for p in table["part"]])
+        words = [pa.array(w, pa.large_binary()) for w in words]
+        found = count_bucket(words, suffixes, np.concatenate(counts), splitters.value[max(0, bucket - 1):bucket + 1], min_count)
         return pa.table({"prefix": pa.array([[w.decode() for w in p] for p in found], pa.list_(pa.string())),
                          "n": pa.array(list(found.values()), pa.int64())})
 
     binary = rows.select(F.col("text").cast("binary"), F.col("lang").cast("binary"))
-    buckets = binary.mapInArrow(routed, "bucket bigint, words array<binary>, kind string, suffixes binary, counts binary")
+    buckets = binary.mapInArrow(routed, "bucket bigint, part binary")
     parts = buckets.groupBy("bucket").applyInArrow(counted, "prefix array<string>, n bigint")
     whole = parts.groupBy("prefix").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     return whole.select(F.col("prefix")[0].alias("lang"), F.slice("prefix", 2, max_words).alias("words"), "n")
