@@ -136,8 +136,10 @@ def repeated_passages(rows: DataFrame, window: int = WINDOW, seed: int = SEED) -
                 cuts = np.flatnonzero(np.diff(bucket[order])) + 1
                 for i, w in enumerate(np.split(order, cuts)):
                     if len(w):
-                        runs, new = _runs(ids[w], keys[w], places[w])
-                        packed = zstandard.compress(pickle.dumps((runs, seeds[w], hashes[w], settled if i == 0 else settled[:0])), 1)
+                        runs, _ = _runs(ids[w], keys[w], places[w])
+                        # Half a seed is enough beside a window's own hash.
+                        halves = (seeds[w] >> np.uint64(16)).astype(np.uint32)
+                        packed = zstandard.compress(pickle.dumps((runs, halves, hashes[w], settled if i == 0 else settled[:0])), 1)
                         yield pa.RecordBatch.from_arrays(
                             [pa.array([int(bucket[w[0]])]), pa.array([packed])], ["bucket", "part"])
 
