@@ -15,12 +15,12 @@ consume it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold import __version__
 from riskfold.functions.columns import col
 from riskfold.operators.joins import fill_numeric, join_suffixed
 from riskfold.plans import bureau as bureau_jobs
@@ -83,24 +83,19 @@ def stored_tables(spark: SparkSession, tables: ModelTables, prefix: str) -> Mode
     )
 
 
-def reusable_tables(spark: SparkSession, tables_dir: str, prefix: str, build,
+def reusable_tables(spark: SparkSession, tables_dir: str, prefix: str, make: Callable[[], ModelTables],
                     inputs: tuple[str, ...] = CREDIT_TABLES) -> ModelTables:
     """Stored model tables for these inputs: read back when their signature matches, else built and stored."""
-    signature = input_signature(spark, tables_dir, inputs, __version__)
-    built: dict[str, ModelTables] = {}
+    def build() -> dict[str, DataFrame]:
+        tables = make()
+        return {"train": tables.train, "test": tables.test}
 
-    def part(side: str) -> DataFrame:
-        if not built:
-            built["tables"] = build()
-        return getattr(built["tables"], side)
-
-    train = stored_for_inputs(spark, f"{prefix}_train", signature, lambda: part("train"))
-    test = stored_for_inputs(spark, f"{prefix}_test", signature, lambda: part("test"))
-    return ModelTables(train, test, [c for c in train.columns if c not in (KEY, LABEL)])
+    parts = stored_for_inputs(spark, prefix, input_signature(spark, tables_dir, inputs), build)
+    return ModelTables(parts["train"], parts["test"], [c for c in parts["train"].columns if c not in (KEY, LABEL)])
 
 
 def assemble_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Final train and test tables, stored as ``dataset_train`` / ``dataset_test``.
+    """Final train and test tables, stored together as ``dataset``.
 
     Returns both, tagged by ``part``; the scoring rows have a null TARGET.
     The scoring jobs read the same stored tables while the inputs are unchanged.

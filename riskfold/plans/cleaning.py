@@ -17,7 +17,6 @@ from riskfold.functions.columns import col, is_numeric, is_string
 from riskfold.operators.impute import Cleaning, fit_cleaning
 from riskfold.operators.stats import missing_counts
 from riskfold.presets import HISTORY_TABLES, MAX_NULL_RATIO, TABLE_SCHEMAS
-from riskfold import __version__
 from riskfold.sources.sinks import input_signature, stored_for_inputs
 from riskfold.sources.tables import read_table
 
@@ -82,9 +81,9 @@ def cleaned_history(spark: SparkSession, tables_dir: str, table: str, learners:
 
 def cleaned_table(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     """The cleaned history, stored as ``<table>_cleaned``; reused while its input is unchanged."""
-    signature = input_signature(spark, tables_dir, (table,), __version__)
+    signature = input_signature(spark, tables_dir, (table,))
     return stored_for_inputs(spark, f"{table}_cleaned", signature,
-                             lambda: cleaned_history(spark, tables_dir, table))
+                             lambda: {"table": cleaned_history(spark, tables_dir, table)})["table"]
 
 
 def clean_pos_cash_balance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from riskfold.presets import (
     OLDEST_MONTH,
     TABLE_SCHEMAS,
 )
-from riskfold.sources.sinks import output_path
+from riskfold.sources.sinks import save_table
 from riskfold.sources.tables import read_table
 
 
@@ -211,9 +211,8 @@ def history_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame
         if has_status:
             s = F.col("STATUS")
             checks.append(("unknown_status", df.where(s.isNull() | ~s.isin(list(KNOWN_STATUSES))).select("*", one)))
-        path = output_path(spark, f"quarantine/{table}")
-        _union([f.withColumn("check_name", F.lit(name)) for name, f in checks]).write.mode("overwrite").parquet(path)
-        failing = spark.read.parquet(path).groupBy("check_name").agg(F.sum("copies").alias("n"))
+        failed = _union([f.withColumn("check_name", F.lit(name)) for name, f in checks])
+        failing = save_table(spark, failed, f"quarantine/{table}").groupBy("check_name").agg(F.sum("copies").alias("n"))
         names = spark.createDataFrame([(name,) for name, _ in checks], "check_name string")
         rows = df.agg(F.count(F.lit(1)).alias("rows")).first()["rows"]
         frames.append(

@@ -33,7 +33,6 @@ from riskfold.operators.ranking import with_row_index
 from riskfold.operators.sampling import holdout_split
 from riskfold.plans.applications import KEY, LABEL, fit_application_cleaning, standardizer_columns
 from riskfold.plans.assemble import ModelTables, model_tables, reusable_tables
-from riskfold import __version__
 from riskfold.presets import (
     BOOSTED_TREES,
     CREDIT_TABLES,
@@ -47,7 +46,7 @@ from riskfold.presets import (
     SEED,
     SVD_COMPONENTS,
 )
-from riskfold.sources.sinks import checkpoint_dir, input_signature, is_complete, output_path, save_table
+from riskfold.sources.sinks import checkpoint_dir, exists, input_signature, mark_complete, new_version, output_path, save_table
 from riskfold.sources.tables import read_table
 
 MODELS = ("logistic", "logistic_pca", "logistic_svd", "random_forest", "boosted_trees", "neural_net",
@@ -93,7 +92,7 @@ def kept_boosted_trees(train: DataFrame, progress: str | None):
 
     spark = train.sparkSession
     checkpoint_dir(spark)
-    if progress is not None and is_complete(spark, f"{progress}/data"):
+    if progress is not None and exists(spark, f"{progress}/data/_SUCCESS"):
         return GBTClassificationModel.load(progress)
     model = models.fit_boosted_trees(train, LABEL, BOOSTED_TREES["rounds"], BOOSTED_TREES["rate"],
                                      BOOSTED_TREES["max_depth"], BOOSTED_TREES["subsample"],
@@ -167,7 +166,9 @@ def score_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     inputs = vector_inputs(tables, name in SCALED)
     scored, fitted = fit_and_score(name, inputs, progress_path(spark, tables_dir, name, "all"))
     if name == "logistic":
-        save_logistic(spark, fitted, inputs)
+        root = new_version(spark, "models/logistic")
+        save_logistic(spark, fitted, inputs, root)
+        mark_complete(spark, root)
     if name == "neural_net_minibatch":
         record_losses(spark, fitted[1])
     return save_table(spark, scored, f"predictions_{name}")
@@ -177,20 +178,17 @@ def progress_path(spark: SparkSession, tables_dir: str, name: str, part: str,
                   inputs: tuple[str, ...] = CREDIT_TABLES) -> str:
     """Where a fit of ``name`` on these inputs keeps its completed model."""
     settings = json.dumps([name, part, BOOSTED_TREES, SEED], sort_keys=True)
-    signature = input_signature(spark, tables_dir, inputs, __version__)
+    signature = input_signature(spark, tables_dir, inputs)
     key = hashlib.sha1((signature + settings).encode()).hexdigest()[:20]
     return output_path(spark, f"models/{name}/{key}")
 
 
-def save_logistic(spark: SparkSession, model, inputs: Inputs, name: str = "logistic") -> str:
-    """Keep the fitted model and its scaler (feature order, means, scales) for later scoring."""
-    root = output_path(spark, f"models/{name}")
-    model.write().overwrite().save(f"{root}/model")
+def save_logistic(spark: SparkSession, model, inputs: Inputs, root: str) -> None:
+    """Keep the fitted model and its scaler (feature order, means, scales) below ``root`` for later scoring."""
+    model.save(f"{root}/model")
     scaler = inputs.scaler
     rows = [(i, c, scaler.means.get(c) or 0.0, scaler.scale(c)) for i, c in enumerate(inputs.features)]
-    spark.createDataFrame(rows, "position int, feature string, mean double, scale double").write.mode(
-        "overwrite").parquet(f"{root}/scaler")
-    return root
+    spark.createDataFrame(rows, "position int, feature string, mean double, scale double").write.parquet(f"{root}/scaler")
 
 
 def record_losses(spark: SparkSession, losses: list[float]) -> DataFrame:
@@ -378,6 +376,6 @@ def predictions_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     from riskfold.sources.tables import read_csv
 
     scored = score_logistic(spark, tables_dir)
-    path = output_path(spark, "predictions_logistic_csv")
+    path = new_version(spark, "predictions_logistic_csv")
     write_csv(scored.select(col(KEY), F.col("TARGET").cast("double").alias("TARGET")), path)
     return read_csv(spark, path, schema=PREDICTION_SCHEMA)

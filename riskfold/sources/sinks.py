@@ -12,6 +12,8 @@ import json
 import time
 import uuid
 from collections.abc import Callable
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,32 +52,54 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in whatever store the path names; other errors are raised."""
+    place, store = _file(spark, path)
+    return store.exists(place)
+
+
+def _file(spark: SparkSession, path: str):
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+    return place, place.getFileSystem(spark._jsc.hadoopConfiguration())
+
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Commit a version: from now on readers find it."""
+    place, store = _file(spark, f"{path}/_SUCCESS")
+    store.create(place, True).close()
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """Whether Spark finished writing the table at ``path``; it marks a table last."""
-    return exists(spark, f"{path}/_SUCCESS")
+
+def new_version(spark: SparkSession, name: str) -> str:
+    """A folder for one more version of the result ``name``, which no other job writes to."""
+    return f"{output_path(spark, name)}/saved-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def versions(spark: SparkSession, name: str) -> list[str]:
+    """Committed versions of the result ``name``, oldest first.
+
+    All but the last are superseded.  They are kept, since a result returned
+    earlier may still be read from one; a retention job may delete them.
+    """
+    root, store = _file(spark, output_path(spark, name))
+    if not store.exists(root):
+        return []
+    found = sorted(f.getPath().toString() for f in store.listStatus(root) if f.getPath().getName().startswith("saved-"))
+    return [v for v in found if exists(spark, f"{v}/_SUCCESS")]
 
 
 def save_table(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as a new version of the result table ``name`` and read it back.
+    """Write ``df`` as the current version of the result table ``name`` and read it back.
 
-    Earlier versions stay, so a result that was returned before can still be
-    read.  Reading back cuts the lineage: later jobs start from the stored table.
+    A version is written once and never changed, so jobs may run side by side
+    and earlier results stay readable.  Spark marks a table complete when all of
+    it is written, which commits the version.  Reading back cuts the lineage.
     """
-    path = f"{output_path(spark, name)}/saved-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = new_version(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def saved_table(spark: SparkSession, name: str) -> DataFrame:
-    """The newest complete version of the result table ``name``."""
-    root = spark._jvm.org.apache.hadoop.fs.Path(output_path(spark, name))
-    listed = root.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(root)
-    versions = sorted((f.getPath().toString() for f in listed if f.getPath().getName().startswith("saved-")), reverse=True)
-    return spark.read.parquet(next(v for v in versions if is_complete(spark, v)))
+    """The current version of the result table ``name``."""
+    return spark.read.parquet(versions(spark, name)[-1])
 
 
 def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, str]]:
@@ -85,23 +109,40 @@ def input_files(spark: SparkSession, path: str) -> list[tuple[str, int, str]]:
     return sorted(tuple(r) for r in files.collect())
 
 
-def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...], version: str) -> str:
-    """Fingerprint of everything a stored result depends on: its input files, the settings and the library version."""
+@cache
+def code_signature(folder: Path = Path(__file__).parents[1]) -> str:
+    """Fingerprint of a package's source files, or of the archive it is imported from."""
+    files = sorted(folder.rglob("*.py")) or [p for p in folder.parents if p.is_file()]
+    digest = hashlib.sha1()
+    for f in files:
+        digest.update(f"{f.name} {f.stat().st_size} ".encode() + f.read_bytes())
+    return digest.hexdigest()
+
+
+def input_signature(spark: SparkSession, tables_dir: str, names: tuple[str, ...]) -> str:
+    """Fingerprint of everything a stored result depends on: its input files, the settings and the library's code."""
     settings = {k: repr(v) for k, v in vars(presets).items() if k.isupper()}
     files = [input_files(spark, f"{tables_dir.rstrip('/')}/{name}.parquet") for name in names]
-    return hashlib.sha1(json.dumps([version, settings, files], sort_keys=True).encode()).hexdigest()
+    return hashlib.sha1(json.dumps([code_signature(), settings, files], sort_keys=True).encode()).hexdigest()
 
 
-def stored_for_inputs(spark: SparkSession, name: str, signature: str, build: Callable[[], DataFrame]) -> DataFrame:
-    """The version of the result table ``name`` made from inputs with this signature; built and stored if there is none.
+def stored_for_inputs(spark: SparkSession, name: str, signature: str,
+                      build: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """The tables ``name`` made from inputs with this signature; built and stored together if there are none.
 
-    Each signature has its own folder, so other inputs never replace it, and a
-    table whose writing was interrupted is written anew.
+    Jobs that find none at the same time each build a version of their own;
+    later ones read the first that was completed.
     """
-    path = f"{output_path(spark, name)}/inputs-{signature}"
-    if not is_complete(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    own = f"{name}/inputs-{signature}"
+    path = next(iter(versions(spark, own)), None)
+    if path is None:
+        path, tables = new_version(spark, own), build()
+        for part, df in tables.items():
+            df.write.parquet(f"{path}/{part}")
+        mark_complete(spark, path)
+    root, store = _file(spark, path)
+    parts = [f.getPath().getName() for f in store.listStatus(root) if f.isDirectory()]
+    return {part: spark.read.parquet(f"{path}/{part}") for part in parts}
 
 
 def write_csv(df: DataFrame, path: str) -> None:

@@ -27,9 +27,8 @@ from riskfold.plans.applications import (
 from riskfold.plans.assemble import ModelTables, history_features, join_features, stored_tables
 from riskfold.plans.scoring import save_logistic, vector_inputs
 from riskfold.operators.models import fit_logistic
-from riskfold import __version__
 from riskfold.presets import CREDIT_TABLES, TABLE_SCHEMAS
-from riskfold.sources.sinks import input_signature, is_complete, output_path
+from riskfold.sources.sinks import input_signature, mark_complete, new_version, versions
 from riskfold.sources.tables import read_table
 from riskfold.streaming.changes import current, source_path, stream_locations, write_version
 
@@ -40,13 +39,13 @@ TRAINING_TABLES = tuple(t for t in CREDIT_TABLES if t != "application_test")
 def fit_and_save(spark: SparkSession, tables_dir: str) -> str:
     """Fit the logistic model on all training applicants, once for these inputs.
 
-    Model, scaler, encoding and history features are kept together; the folder
-    counts as complete once the encoding, written last, is.
+    Model, scaler, encoding and history features are kept together as one version.
     """
-    name = f"stream_logistic/{input_signature(spark, tables_dir, TRAINING_TABLES, __version__)}"
-    root = output_path(spark, f"models/{name}")
-    if is_complete(spark, f"{root}/application_state"):
-        return root
+    name = f"models/stream_logistic/{input_signature(spark, tables_dir, TRAINING_TABLES)}"
+    known = versions(spark, name)
+    if known:
+        return known[0]
+    root = new_version(spark, name)
     train_apps = read_table(spark, tables_dir, "application_train")
     test_apps = read_table(spark, tables_dir, "application_test")
     chosen = fit_selected_application_features(train_apps)
@@ -57,11 +56,12 @@ def fit_and_save(spark: SparkSession, tables_dir: str) -> str:
     tables = stored_tables(spark, ModelTables(train, test.select(KEY, *features), features), "stream_model")
     inputs = vector_inputs(tables, scaled=True)
     model = fit_logistic(inputs.train, LABEL)
-    save_logistic(spark, model, inputs, name)
-    bureau_feats.write.mode("overwrite").parquet(f"{root}/bureau_features")
-    previous_feats.write.mode("overwrite").parquet(f"{root}/previous_features")
-    spark.createDataFrame([(selected_features_to_json(chosen),)], "state string").write.mode("overwrite").parquet(
+    save_logistic(spark, model, inputs, root)
+    bureau_feats.write.parquet(f"{root}/bureau_features")
+    previous_feats.write.parquet(f"{root}/previous_features")
+    spark.createDataFrame([(selected_features_to_json(chosen),)], "state string").write.parquet(
         f"{root}/application_state")
+    mark_complete(spark, root)
     return root
 
 

@@ -49,7 +49,7 @@ def test_approx_distinct_within_five_percent(spark, small_dir):
 
 def test_validation_writes_quarantine(spark, odd_dir):
     profiling.history_validation_report(spark, odd_dir).collect()
-    from riskfold.sources.sinks import output_path
-    q = spark.read.parquet(output_path(spark, "quarantine/bureau_balance"))
+    from riskfold.sources.sinks import saved_table
+    q = saved_table(spark, "quarantine/bureau_balance")
     assert {"check_name", "copies"} <= set(q.columns)
     assert q.count() > 0

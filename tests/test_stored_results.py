@@ -7,6 +7,8 @@ from __future__ import annotations
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,13 +44,35 @@ def test_changed_input_gives_a_new_result_and_keeps_the_old(spark, tiny_dir, tmp
     assert total(first) == before
 
 
-def test_interrupted_table_is_written_anew(spark):
-    build = lambda: spark.range(3).toDF("n")
-    path = f"{sinks.output_path(spark, 'interrupted')}/inputs-x"
-    spark.range(99).write.parquet(path)
-    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
-    marker.getFileSystem(spark._jsc.hadoopConfiguration()).delete(marker, False)
-    assert sinks.stored_for_inputs(spark, "interrupted", "x", build).count() == 3
+def test_interrupted_tables_are_written_anew(spark):
+    path = sinks.new_version(spark, "interrupted/inputs-x")
+    spark.range(99).write.parquet(f"{path}/part")
+    stored = lambda n: sinks.stored_for_inputs(spark, "interrupted", "x", lambda: {"part": spark.range(n)})["part"].count()
+    assert stored(3) == 3 and stored(4) == 3
+
+
+def test_jobs_side_by_side_keep_their_files(spark):
+    start = Barrier(2)
+
+    def build(n: int):
+        start.wait(60)
+        return {"part": spark.range(n)}
+
+    run = lambda n: sinks.stored_for_inputs(spark, "together", "x", lambda: build(n))["part"]
+    with ThreadPoolExecutor(2) as pool:
+        results = list(pool.map(run, (3, 5)))
+    assert [r.count() for r in results] == [3, 5]
+    assert sinks.stored_for_inputs(spark, "together", "x", dict)["part"].count() in (3, 5)
+
+
+def test_changed_code_gives_new_results(tmp_path):
+    (tmp_path / "a.py").write_text("x = 1")
+    before = sinks.code_signature(tmp_path)
+    sinks.code_signature.cache_clear()
+    assert sinks.code_signature(tmp_path) == before
+    (tmp_path / "a.py").write_text("x = 2")
+    sinks.code_signature.cache_clear()
+    assert sinks.code_signature(tmp_path) != before
 
 
 def test_stream_starts_anew_when_a_known_file_changes(spark, tiny_dir, tmp_path):
