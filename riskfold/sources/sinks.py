@@ -17,6 +17,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskfold import presets
 from riskfold.functions.columns import col
@@ -146,8 +147,10 @@ def stored_for_inputs(spark: SparkSession, name: str, signature: str,
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Headed CSV files, replacing earlier output at ``path``."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Headed CSV files in a new folder; padding, quotes, commas and line breaks survive reading them back."""
+    has_text = any(isinstance(f.dataType, T.StringType) for f in df.schema.fields)
+    df.write.option("header", True).option("escape", '"').option("quoteAll", has_text).option(
+        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 def write_predictions(
