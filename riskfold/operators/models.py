@@ -1,24 +1,22 @@
 """Binary classifiers over a vector column, and their scores.
 
-All but one are MLlib estimators: logistic regression (exact L2 optimum),
-random forest, gradient-boosted trees and MLlib's feed-forward network.  The
-mini-batch network recipe (ReLU, dropout, Adam, reshuffled 512-row batches)
-has no MLlib equivalent; it runs as one Spark job per epoch in which every
-partition trains a copy of the broadcast weights on its own rows and the
-copies are averaged by row count.  When the data fits one partition this is
-exactly serial mini-batch training.
+Logistic regression (exact L2 optimum), random forest and one feed-forward
+network are MLlib estimators.  The mini-batch network recipe (ReLU, dropout,
+Adam, reshuffled 512-row batches) has no MLlib equivalent; it runs in tasks that
+add up their gradients after every batch.  Boosted trees are in ``boosting``.
 """
 
 from __future__ import annotations
 
 import io
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import (
-    GBTClassifier,
     LogisticRegression,
     MultilayerPerceptronClassifier,
     RandomForestClassifier,
@@ -28,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.columns import col
+from riskfold.operators.together import Together, task_count, train_together
 
 
 def positive_probability(probability: str = "probability") -> Column:
@@ -63,18 +62,6 @@ def fit_random_forest(train: DataFrame, label: str, trees: int = 200, max_depth:
     return rf.fit(train.select(*cols))
 
 
-def fit_boosted_trees(train: DataFrame, label: str, rounds: int = 500, rate: float = 0.05, max_depth: int = 6,
-                      subsample: float = 0.8, colsample: float = 0.8, seed: int = 42,
-                      features_col: str = "features", checkpoint_interval: int = 10):
-    """Logistic-loss boosting; the checkpoint interval cuts lineage on the shared checkpoint folder."""
-    gbt = GBTClassifier(
-        featuresCol=features_col, labelCol=label, lossType="logistic", maxIter=rounds, stepSize=rate,
-        maxDepth=max_depth, subsamplingRate=subsample, featureSubsetStrategy=str(colsample), seed=seed,
-        checkpointInterval=checkpoint_interval, cacheNodeIds=True,
-    )
-    return gbt.fit(train.select(F.col(label).cast("double").alias(label), features_col))
-
-
 def fit_network(train: DataFrame, label: str, dimension: int, hidden: tuple[int, ...] = (128, 64, 32),
                 seed: int = 42, max_iter: int = 100, features_col: str = "features"):
     mlp = MultilayerPerceptronClassifier(
@@ -91,7 +78,7 @@ def score(model, df: DataFrame, id_col: str, features_col: str = "features") ->
 
 
 # ---------------------------------------------------------------------------
-# Mini-batch network with dropout, trained by per-epoch weight averaging.
+# Mini-batch network with dropout.
 
 
 @dataclass
@@ -151,71 +138,41 @@ class Network:
                 h = np.maximum(h, 0.0)
         return 1.0 / (1.0 + np.exp(-np.clip(h[:, 0], -60, 60)))
 
-    def train_batch(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator, rate: float,
-                    dropout: float, dropout_layers: int, beta1: float = 0.9, beta2: float = 0.999,
-                    eps: float = 1e-8) -> float:
-        """One Adam step on mean binary cross-entropy, dropout on; returns the batch loss."""
-        acts, masks = [x], []
-        h = x
+    def gradients(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator, dropout: float,
+                  dropout_layers: int) -> np.ndarray:
+        """Gradients of the cross-entropy summed over rows, dropout on, and that sum itself at the end."""
+        acts, masks, h = [x], [], x
         last = len(self.weights) - 1
-        for i, (w, b) in enumerate(zip(self.weights, self.biases)):
+        for i, (w, b) in enumerate(zip(self.weights[:last], self.biases)):
             z = h @ w + b
-            if i < last:
-                h = np.maximum(z, 0.0)
-                if i < dropout_layers and dropout > 0:
-                    mask = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
-                    h = h * mask
-                else:
-                    mask = None
-                masks.append((z > 0, mask))
-                acts.append(h)
-            else:
-                logits = z[:, 0]
-        p = 1.0 / (1.0 + np.exp(-np.clip(logits, -60, 60)))
-        pc = np.clip(p, 1e-12, 1 - 1e-12)
-        loss = float(-np.mean(y * np.log(pc) + (1 - y) * np.log(1 - pc)))
-        grad = ((p - y) / len(y))[:, None]
-        gw, gb = [None] * len(self.weights), [None] * len(self.weights)
+            keep = (rng.random(z.shape) >= dropout) / (1.0 - dropout) if i < dropout_layers and dropout > 0 else 1.0
+            masks.append((z > 0) * keep)
+            h = z * masks[-1]
+            acts.append(h)
+        p = 1.0 / (1.0 + np.exp(-np.clip((h @ self.weights[last] + self.biases[last])[:, 0], -60, 60)))
+        sure = np.clip(p, 1e-12, 1 - 1e-12)
+        loss = -np.sum(y * np.log(sure) + (1 - y) * np.log(1 - sure))
+        grad = (p - y)[:, None]
+        gw, gb = [], []
         for i in range(last, -1, -1):
-            gw[i] = acts[i].T @ grad
-            gb[i] = grad.sum(axis=0)
-            if i > 0:
-                grad = grad @ self.weights[i].T
-                relu, mask = masks[i - 1]
-                if mask is not None:
-                    grad = grad * mask
-                grad = grad * relu
-        grads = [*gw, *gb]
+            gw.insert(0, acts[i].T @ grad)
+            gb.insert(0, grad.sum(axis=0))
+            if i:
+                grad = grad @ self.weights[i].T * masks[i - 1]
+        return np.concatenate([*[g.ravel() for g in (*gw, *gb)], [loss]])
+
+    def update(self, gradient: np.ndarray, rate: float, beta1: float = 0.9, beta2: float = 0.999, eps: float = 1e-8) -> None:
+        """One Adam step along the mean gradient of a batch."""
         self.step += 1
         params = self.params()
-        for j, g in enumerate(grads):
+        for j, g in enumerate(np.split(gradient, np.cumsum([p.size for p in params])[:-1])):
+            g = g.reshape(params[j].shape)
             self.m[j] = beta1 * self.m[j] + (1 - beta1) * g
             self.v[j] = beta2 * self.v[j] + (1 - beta2) * g * g
             m_hat = self.m[j] / (1 - beta1 ** self.step)
             v_hat = self.v[j] / (1 - beta2 ** self.step)
             params[j] = params[j] - rate * m_hat / (np.sqrt(v_hat) + eps)
         self.set_params(params)
-        return loss
-
-
-def _weighted(blob: bytes, rows: int, loss_sum: float, batches: int) -> tuple:
-    """One partition's copy as row-weighted sums, ready to be added to others."""
-    net = Network.from_bytes(blob)
-    return ([p * rows for p in net.params()], [m * rows for m in net.m], [v * rows for v in net.v],
-            rows, loss_sum, batches, net.step, len(net.weights))
-
-
-def _add(a: tuple, b: tuple) -> tuple:
-    return ([x + y for x, y in zip(a[0], b[0])], [x + y for x, y in zip(a[1], b[1])],
-            [x + y for x, y in zip(a[2], b[2])], a[3] + b[3], a[4] + b[4], a[5] + b[5], max(a[6], b[6]), a[7])
-
-
-def _averaged(total: tuple) -> tuple[Network, float]:
-    """The row-weighted mean network and the epoch's mean batch loss."""
-    params, m, v, rows, loss_sum, batches, step, layers = total
-    mean = [p / rows for p in params]
-    net = Network(mean[:layers], mean[layers:], [x / rows for x in m], [x / rows for x in v], step)
-    return net, loss_sum / max(1, batches)
 
 
 def fit_minibatch_network(
@@ -228,61 +185,40 @@ def fit_minibatch_network(
     rate: float = 0.001,
     dropout: float = 0.3,
     seed: int = 42,
-    rows_per_partition: int = 200_000,
     features_col: str = "features",
     id_col: str = "SK_ID_CURR",
+    tasks: int | None = None,
 ) -> tuple[Network, list[float]]:
-    """Train the recipe; returns the network and the loss of every epoch.
+    """Train the recipe; returns the network and the mean batch loss of every epoch.
 
-    The training rows are spread over ``ceil(n / rows_per_partition)``
-    partitions by key hash and persisted; every epoch each partition
-    reshuffles its rows with a seed of (seed, epoch, partition), runs its
-    batches from the broadcast weights, and the copies are averaged.
+    Every batch has ``batch`` rows (the last of an epoch may have fewer), to
+    which each task adds its share from its own reshuffled rows.  All tasks add
+    up their gradients and take the same step.
     """
-    spark = train.sparkSession
-    n = train.count()
-    parts = max(1, math.ceil(n / rows_per_partition))
-    data = (
-        train.select(col(id_col).alias("id"), vector_to_array(F.col(features_col), "float32").alias("x"),
-                     F.col(label).cast("double").alias("y"))
-        .repartition(parts, F.xxhash64("id", F.lit(seed)))
-        .persist()
-    )
-    net = Network.init(dimension, hidden, seed)
-    losses = []
-    dropout_layers = min(2, len(hidden))
-    for epoch in range(epochs):
-        shared = spark.sparkContext.broadcast(net.to_bytes())
-
-        def run(batches, shared=shared, epoch=epoch):
-            frames = list(batches)
-            if not frames:
-                return
-            pdf = pd.concat(frames).sort_values("id")
-            part = int(pdf["id"].iloc[0]) % 1_000_003
-            rng = np.random.default_rng([seed, epoch, part])
-            local = Network.from_bytes(shared.value)
-            x = np.stack(pdf["x"].to_numpy()).astype(np.float64)
-            y = pdf["y"].to_numpy(dtype=np.float64)
-            order = rng.permutation(len(y))
-            total, count = 0.0, 0
-            for start in range(0, len(order), batch):
-                idx = order[start:start + batch]
-                total += local.train_batch(x[idx], y[idx], rng, rate, dropout, dropout_layers)
-                count += 1
-            yield pd.DataFrame({"blob": [local.to_bytes()], "loss_sum": [total], "batches": [count],
-                                "rows": [len(y)]})
-
-        copies = data.mapInPandas(run, "blob binary, loss_sum double, batches long, rows long")
-        # Copies are summed in a tree across executors; the driver receives one model.
-        total = copies.rdd.map(
-            lambda r: _weighted(bytes(r["blob"]), int(r["rows"]), float(r["loss_sum"]), int(r["batches"]))
-        ).treeReduce(_add, depth=2)
-        shared.unpersist()
-        net, loss = _averaged(total)
-        losses.append(loss)
-    data.unpersist()
-    return net, losses
+    tasks = tasks or task_count(train, train.count())
+
+    def step(ids: np.ndarray, x: np.ndarray, y: np.ndarray, together: Together) -> Iterator[pa.RecordBatch]:
+        net, x = Network.init(dimension, hidden, seed), x.reshape(len(y), dimension).astype(np.float64)
+        ends = np.cumsum(together.gather(np.array([len(y)]))).astype(int)
+        n, end = int(ends[-1]), int(ends[together.task])
+        # Of the first m rows of an epoch; over all tasks these are m.
+        own = lambda m: end * m // n - (end - len(y)) * m // n
+        for epoch in range(1, epochs + 1):
+            rng = np.random.default_rng([seed, epoch, together.task])
+            order, losses = rng.permutation(len(y)), []
+            for first in range(0, n, batch):
+                last = min(n, first + batch)
+                rows = order[own(first):own(last)]
+                mean = together.total(net.gradients(x[rows], y[rows], rng, dropout, min(2, len(hidden)))) / (last - first)
+                net.update(mean[:-1], rate)
+                losses.append(mean[-1])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([epoch], pa.int32()), pa.array([float(np.mean(losses or [0.0]))]),
+                 pa.array([net.to_bytes() if epoch == epochs else None], pa.binary())], ["epoch", "loss", "network"])
+
+    results = train_together(train, label, id_col, features_col, tasks, "epoch int, loss double, network binary", step)
+    found = sorted(results.collect(), key=lambda r: r["epoch"])
+    return Network.from_bytes(bytes(found[-1]["network"])), [r["loss"] for r in found]
 
 
 def score_network(net: Network, df: DataFrame, id_col: str, features_col: str = "features") -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +27,7 @@ from pyspark.sql import types as T
 
 from riskfold.functions.columns import col, safe_ratio
 from riskfold.operators import models
+from riskfold.operators.boosting import fit_boosted_trees, score_boosted_trees
 from riskfold.operators.encode import Standardizer, assemble, fit_standardizer
 from riskfold.operators.evaluate import auc_value, roc_auc
 from riskfold.operators.reduce import cumulative, fit_components
@@ -46,7 +48,7 @@ from riskfold.presets import (
     SEED,
     SVD_COMPONENTS,
 )
-from riskfold.sources.sinks import checkpoint_dir, exists, input_signature, mark_complete, new_version, output_path, save_table
+from riskfold.sources.sinks import input_signature, mark_complete, new_version, save_table, stored_for_inputs
 from riskfold.sources.tables import read_table
 
 MODELS = ("logistic", "logistic_pca", "logistic_svd", "random_forest", "boosted_trees", "neural_net",
@@ -80,28 +82,6 @@ def vector_inputs(tables: ModelTables, scaled: bool) -> Inputs:
                   tables.features, scaler)
 
 
-def kept_boosted_trees(train: DataFrame, progress: str | None):
-    """Boosted trees, fitted once per ``progress`` key and kept.
-
-    A completed fit is saved under ``progress`` before it is used, so a job
-    stopped while scoring or writing resumes from the saved model.  Within a
-    fit, lineage is checkpointed every ten rounds on the shared folder, which
-    survives lost executors; a fit stopped part-way starts again from round 0.
-    """
-    from pyspark.ml.classification import GBTClassificationModel
-
-    spark = train.sparkSession
-    checkpoint_dir(spark)
-    if progress is not None and exists(spark, f"{progress}/data/_SUCCESS"):
-        return GBTClassificationModel.load(progress)
-    model = models.fit_boosted_trees(train, LABEL, BOOSTED_TREES["rounds"], BOOSTED_TREES["rate"],
-                                     BOOSTED_TREES["max_depth"], BOOSTED_TREES["subsample"],
-                                     BOOSTED_TREES["colsample"], SEED)
-    if progress is not None:
-        model.write().overwrite().save(progress)
-    return model
-
-
 def network_iterations(train: DataFrame, dimension: int) -> int:
     """The training length that ranks a fifth of the training applicants best, kept out of these trial fits."""
     split = holdout_split(train, KEY, HOLDOUT_FRACTION, SEED + 1)
@@ -118,7 +98,7 @@ def network_iterations(train: DataFrame, dimension: int) -> int:
 def fit_and_score(name: str, inputs: Inputs, progress: str | None = None) -> tuple[DataFrame, object]:
     """Fit model ``name`` on the training rows; return ``(SK_ID_CURR, TARGET)`` scores and the model.
 
-    ``progress`` names where a long fit keeps its completed model (boosting only).
+    ``progress`` names where a long fit stores its finished rounds (boosting only).
     """
     train, test = inputs.train, inputs.test
     if name == "logistic":
@@ -145,8 +125,9 @@ def fit_and_score(name: str, inputs: Inputs, progress: str | None = None) -> tup
                                          RANDOM_FOREST["max_depth"], SEED, weight_col="weight")
         return models.score(model, test, KEY), model
     if name == "boosted_trees":
-        model = kept_boosted_trees(train, progress)
-        return models.score(model, test, KEY), model
+        model = fit_boosted_trees(train, LABEL, KEY, BOOSTED_TREES["rounds"], BOOSTED_TREES["rate"], BOOSTED_TREES["max_depth"],
+                                  BOOSTED_TREES["subsample"], BOOSTED_TREES["colsample"], SEED, progress=progress)
+        return score_boosted_trees(model, test, KEY), model
     if name == "neural_net":
         model = models.fit_network(train, LABEL, inputs.dimension, NETWORK_LAYERS, SEED,
                                    network_iterations(train, inputs.dimension))
@@ -164,7 +145,7 @@ def score_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Fit ``name`` on all training applicants and write one probability per applicant to score."""
     tables = reusable_tables(spark, tables_dir, "dataset", lambda: model_tables(spark, tables_dir))
     inputs = vector_inputs(tables, name in SCALED)
-    scored, fitted = fit_and_score(name, inputs, progress_path(spark, tables_dir, name, "all"))
+    scored, fitted = fit_and_score(name, inputs, progress_name(spark, tables_dir, name, "all"))
     if name == "logistic":
         root = new_version(spark, "models/logistic")
         save_logistic(spark, fitted, inputs, root)
@@ -174,13 +155,13 @@ def score_model(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return save_table(spark, scored, f"predictions_{name}")
 
 
-def progress_path(spark: SparkSession, tables_dir: str, name: str, part: str,
+def progress_name(spark: SparkSession, tables_dir: str, name: str, part: str,
                   inputs: tuple[str, ...] = CREDIT_TABLES) -> str:
-    """Where a fit of ``name`` on these inputs keeps its completed model."""
+    """The result under which a fit of ``name`` on these inputs stores what it has finished."""
     settings = json.dumps([name, part, BOOSTED_TREES, SEED], sort_keys=True)
     signature = input_signature(spark, tables_dir, inputs)
     key = hashlib.sha1((signature + settings).encode()).hexdigest()[:20]
-    return output_path(spark, f"models/{name}/{key}")
+    return f"models/{name}/{key}"
 
 
 def save_logistic(spark: SparkSession, model, inputs: Inputs, root: str) -> None:
@@ -212,7 +193,7 @@ def score_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_model(spark, tables_dir, "random_forest")
 
 
-def score_boosted_trees(spark: SparkSession, tables_dir: str) -> DataFrame:
+def score_boosting(spark: SparkSession, tables_dir: str) -> DataFrame:
     return score_model(spark, tables_dir, "boosted_trees")
 
 
@@ -239,6 +220,8 @@ def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
     """ROC AUC of every model on the public and the private evaluation set.
 
     Nothing is learned from the applicants of either set or from their histories.
+    The models are fitted side by side, and each one's scores are kept when they
+    are finished, so a stopped comparison goes on with the others.
     """
     sets = read_table(spark, tables_dir, EVALUATION_TABLE).where(F.col("EVAL_PART").isin("public", "private")).select(
         KEY, F.col("EVAL_PART").alias("eval_part")).distinct()
@@ -250,12 +233,17 @@ def compare_models(spark: SparkSession, tables_dir: str, names: tuple[str, ...]
                              applicants.join(sets, KEY, "left_semi")), inputs)
     labels = tables.test.select(KEY, F.col(LABEL).alias("label")).join(sets, KEY)
     vectors = {scaled: vector_inputs(tables, scaled) for scaled in {name in SCALED for name in names}}
-    judged = []
-    for name in names:
-        scored, _ = fit_and_score(name, vectors[name in SCALED], progress_path(spark, tables_dir, name, "evaluation", inputs))
-        stored = save_table(spark, scored, f"evaluation_scores_{name}")
-        judged.append(stored.join(labels, KEY).withColumn("model", F.lit(name)))
-    return roc_auc(reduce(DataFrame.unionByName, judged), "TARGET", "label", ["model", "eval_part"]).select(
+
+    def judged(name: str) -> DataFrame:
+        progress = progress_name(spark, tables_dir, name, "evaluation", inputs)
+        scores = stored_for_inputs(spark, f"evaluation_scores_{name}", progress.rsplit("/", 1)[1],
+                                   lambda: {"scores": fit_and_score(name, vectors[name in SCALED], progress)[0]})["scores"]
+        return scores.join(labels, KEY).withColumn("model", F.lit(name))
+
+    # The fits need nothing of each other, and most have steps too small to keep all executors busy.
+    with ThreadPoolExecutor(len(names)) as side_by_side:
+        parts = list(side_by_side.map(judged, names))
+    return roc_auc(reduce(DataFrame.unionByName, parts), "TARGET", "label", ["model", "eval_part"]).select(
         "model", "eval_part", F.col("rows_used").alias("holdout_rows"), "positives", "auc")
 
 

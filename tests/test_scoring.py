@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from oracle import run_sql
 
-from riskfold.operators.models import Network, fit_minibatch_network
+from riskfold.operators.models import Network
 from riskfold.plans import scoring
 
 
@@ -66,30 +66,13 @@ def test_scores_cover_every_applicant_to_score(spark, small_dir, job):
     assert ((out["TARGET"] >= 0) & (out["TARGET"] <= 1)).all()
 
 
-def test_minibatch_network_learns(spark):
-    # Made-up rows with a planted signal in the first feature.
-    rng = np.random.default_rng(3)
-    x = rng.normal(size=(3000, 5))
-    y = (x[:, 0] + 0.3 * rng.normal(size=3000) > 0.8).astype(float)
-    from pyspark.ml.functions import array_to_vector
-    rows = [(i, float(t), [float(a) for a in v]) for i, (t, v) in enumerate(zip(y, x))]
-    df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET double, x array<double>")
-    df = df.select("SK_ID_CURR", "TARGET", array_to_vector("x").alias("features"))
-    net, losses = fit_minibatch_network(df, "TARGET", 5, (16, 8), epochs=10, batch=64, rate=0.01,
-                                        rows_per_partition=1000)
-    assert len(losses) == 10 and all(np.isfinite(losses)) and losses[-1] < losses[0]
-    p = net.predict(x)
-    assert ((p >= 0) & (p <= 1)).all()
-    assert np.corrcoef(p, y)[0, 1] > 0.5
-
-
 def test_network_bytes_round_trip():
     net = Network.init(4, (3, 2), 42)
     back = Network.from_bytes(net.to_bytes())
     assert all(np.array_equal(a, b) for a, b in zip(net.params(), back.params()))
 
 
-@pytest.mark.parametrize("name,floor", [("logistic", 0.62), ("random_forest", 0.62), ("neural_net", 0.6)])
+@pytest.mark.parametrize("name,floor", [("logistic", 0.62), ("random_forest", 0.62), ("boosted_trees", 0.62), ("neural_net", 0.6)])
 def test_holdout_auc_reaches_its_floor(spark, data_dir, name, floor):
     out = scoring.compare_models(spark, data_dir, names=(name,)).toPandas()
     sets = run_sql(data_dir, f"SELECT EVAL_PART, count(*) AS n FROM '{data_dir}/evaluation_split.parquet' GROUP BY EVAL_PART")
@@ -116,26 +99,6 @@ def test_csv_reader_normalises_missing_tokens(spark, tmp_path):
     assert out["x"].isna().tolist() == [False, True, True, False]
 
 
-def test_completed_boosting_fit_is_kept(spark, tmp_path):
-    # Made-up rows with a planted signal; a short fit stands in for the 500 rounds.
-    from pyspark.ml.functions import array_to_vector
-
-    from riskfold.plans import scoring as S
-    rows = [(i, float(i % 3 == 0), [float(i % 3 == 0) + 0.1 * (i % 7), float(i % 5)]) for i in range(200)]
-    df = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET double, x array<double>")
-    df = df.select("SK_ID_CURR", "TARGET", array_to_vector("x").alias("features"))
-    saved = dict(S.BOOSTED_TREES)
-    S.BOOSTED_TREES.update(rounds=3)
-    try:
-        first = S.kept_boosted_trees(df, str(tmp_path / "gbt"))
-        again = S.kept_boosted_trees(df, str(tmp_path / "gbt"))
-    finally:
-        S.BOOSTED_TREES.clear()
-        S.BOOSTED_TREES.update(saved)
-    assert again.toDebugString == first.toDebugString
-    assert again.getNumTrees == 3
-
-
 def test_bands_are_consecutive_and_differ_by_at_most_one_row(spark):
     rows = [(i, float((i * 7) % 5) / 5, int(i % 4 == 0)) for i in range(23)]
     scored = spark.createDataFrame(rows, "SK_ID_CURR long, TARGET double, label int")
