@@ -17,19 +17,20 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskfold.llm.text import read_text_table
 
 UNKNOWN = "und"
-#: The sample to learn from: texts per language, and characters of each from a random place.
-SAMPLE_TEXTS, SAMPLE_CHARS = 400, 1500
+#: Texts per language to learn from.
+SAMPLE_TEXTS = 200
 EPOCHS, BATCH_WORDS, RATE, DECAY = 4, 20_000, 0.3, 1e-4
 #: Learning sees texts of several languages joined into one, switching after so many words on average.
 SWITCH_WORDS = 25
 #: Bytes of text that are labelled in one go.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 
 _SLOTS = 1 << 16
 _LETTER = np.zeros(256, bool)
@@ -199,13 +200,14 @@ def sample_labelled(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     order = F.xxhash64(id_col)
     ranked = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), order.alias("order")).withColumn(
         "rank", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("rank") <= SAMPLE_TEXTS)
-    last = ranked.groupBy("lang").agg(F.max("order").alias("last"))
-    text = F.col(text_col)
-    place = F.pmod(F.xxhash64(order), F.greatest(F.lit(1), F.length(text) - SAMPLE_CHARS)).cast("int") + 1
-    rows = docs.where(text.isNotNull()).select(
-        F.lower(F.substr(text, place, F.lit(SAMPLE_CHARS))).alias("text"), F.col(lang_col).alias("lang"), order.alias("order"))
-    return rows.join(last, "lang").where("order <= last").select("text", "lang", "order").orderBy("order", "text").limit(
-        100 * SAMPLE_TEXTS).select("text", "lang")
+    last = ranked.groupBy("lang").agg(F.max("order").alias("last")).collect()
+    if not last:
+        return docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).limit(0)
+    # The model holds every language anyway, so their last places fit into a condition.
+    chosen = order <= F.create_map(*[F.lit(v) for r in last for v in r])[F.col(lang_col)]
+    rows = docs.where(F.col(text_col).isNotNull() & chosen).select(
+        F.lower(text_col).alias("text"), F.col(lang_col).alias("lang"), order.alias("order"))
+    return rows.orderBy("order", "text").limit(100 * SAMPLE_TEXTS).select("text", "lang")
 
 
 def learn_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id") -> LanguageModel:
@@ -219,25 +221,19 @@ def predict_languages(docs: DataFrame, model: LanguageModel, text_col: str = "te
     A text that is null or has no letter gets ``und`` and score 0.
     """
     others = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    readable = F.when(F.col(text_col).rlike(r"\p{L}"), F.lower(text_col)).alias("readable")
-    rows = docs.select(F.struct(*[F.col(c) for c in others]).alias("doc"), readable)
+    rows = docs.select(F.struct(*[F.col(c) for c in others]).alias("doc"))
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            found, scores, at = [], [], 0
-            while at < len(texts):
-                end, size = at, 0
-                while end < len(texts) and (end == at or size < CHUNK):
-                    size += len(texts[end])
-                    end += 1
-                now = model.label(texts[at:end])
-                found += now[0]
-                scores.append(now[1])
-                at = end
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(found, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))],
-                ["doc", "lang_pred", "score"])
+            texts = batch.column(0).field(text_col)
+            chunk = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy()) // CHUNK
+            edges = np.append(np.flatnonzero(np.diff(chunk, prepend=-1)), len(chunk)).tolist()
+            for at, end in zip(edges, edges[1:]):
+                now = [t if t and any(map(str.isalpha, t)) else "" for t in texts.slice(at, end - at).to_pylist()]
+                found, scores = model.label([t.lower() for t in now])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, end - at), pa.array(found, pa.string()), pa.array(scores)],
+                    ["doc", "lang_pred", "score"])
 
     kind = rows.schema["doc"].dataType.simpleString()
     return rows.mapInArrow(labelled, f"doc {kind}, lang_pred string, score double").select("doc.*", "lang_pred", "score")
