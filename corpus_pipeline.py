@@ -25,8 +25,13 @@ LEAST_SURE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts without letters and those where no learned language stands out; fill in missing labels."""
+    """Drop texts without letters and those where no learned language stands out; fill in missing labels.
+
+    Without any label to learn from, no text can be told from the others, and all stay.
+    """
     model = language.learn_languages(docs.where(~language.is_held_out(F.col("doc_id"))))
+    if not model.labels:
+        return docs
     found = language.predict_languages(docs, model)
     known = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_SURE))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
