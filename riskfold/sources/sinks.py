@@ -160,3 +160,9 @@ def write_predictions(
     scored.select(col(id_col), col(score_col).cast("double").alias("TARGET")).write.mode(
         "overwrite"
     ).parquet(path)
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table; only for folders that the calling function made itself in this run."""
+    place, store = _file(spark, path)
+    store.delete(place, True)
