@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskfold.functions.columns import col
+from riskfold.operators.ranking import level_codes
 from riskfold.operators.stats import value_counts_long
+from riskfold.sources.sinks import checkpoint_dir
 
 MAX_TOTAL_LEVELS = 100_000
 
@@ -24,12 +26,11 @@ def fit_levels(df: DataFrame, columns: list[str]) -> dict[str, list[str]]:
     """Sorted distinct non-missing levels per text column (code-point order)."""
     if not columns:
         return {}
-    pairs = value_counts_long(df, columns).select("column_name", "value")
-    total = pairs.count()
-    if total > MAX_TOTAL_LEVELS:
-        raise ValueError(f"{total} levels across {columns}: too many to encode one column per level")
+    pairs = value_counts_long(df, columns).select("column_name", "value").limit(MAX_TOTAL_LEVELS + 1).collect()
+    if len(pairs) > MAX_TOTAL_LEVELS:
+        raise ValueError(f"over {MAX_TOTAL_LEVELS} levels across {columns}: too many for one column per level; use codes")
     levels: dict[str, list[str]] = {c: [] for c in columns}
-    for r in pairs.collect():
+    for r in pairs:
         levels[r["column_name"]].append(r["value"])
     return {c: sorted(v) for c, v in levels.items()}
 
@@ -55,6 +56,24 @@ def label_code(column: str, levels: list[str], unseen: int = -1) -> Column:
     return F.coalesce(F.try_element_at(mapping, col(column)), F.lit(unseen)).cast("long")
 
 
+def fit_codes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``(column_name, level, code)``: each level's 0-based rank, stored as a table, for any number of levels."""
+    checkpoint_dir(df.sparkSession)
+    return level_codes(value_counts_long(df, columns), "value", ["column_name"]).checkpoint()
+
+
+def replace_by_codes(df: DataFrame, codes: DataFrame, columns: list[str], unseen: int = -1) -> DataFrame:
+    """Each text column replaced by its values' codes; unseen or missing values give ``unseen``.
+
+    The codes are joined, so neither the driver nor the plan holds the levels.
+    """
+    for column in columns:
+        own = codes.where(F.col("column_name") == F.lit(column)).select(F.col("level").alias("__level"), F.col("code").alias("__code"))
+        code = F.coalesce("__code", F.lit(unseen)).cast("long").alias(column)
+        df = df.join(own, col(column) == F.col("__level"), "left").select(*[code if c == column else col(c) for c in df.columns])
+    return df
+
+
 def unique_names(names: list[str]) -> list[str]:
     """Names made unique ignoring case (Spark resolves names case-insensitively)."""
     seen: dict[str, int] = {}

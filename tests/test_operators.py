@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskfold.functions.columns import columns_by_name, status_severity
 from riskfold.operators.aggregate import aggregate_spec
-from riskfold.operators.encode import label_code, one_hot
+from riskfold.operators.encode import fit_codes, label_code, one_hot, replace_by_codes
 from riskfold.operators.impute import apply_fills, drop_sparse_columns, fit_cleaning
 from riskfold.operators.joins import join_many, left_join_fill
 from riskfold.sources.sinks import write_predictions
@@ -68,6 +68,22 @@ def test_label_codes_and_unseen(spark):
     assert got == [1, 0, -1, -1]
 
 
+def test_codes_of_a_million_levels(spark):
+    # Made-up levels; half of all rows hold the same one.
+    df = spark.range(2_000_000).select("id", F.when(F.col("id") % 2 == 0, "x").otherwise(
+        F.format_string("v%07d", (F.col("id") / 2).cast("long"))).alias("c"))
+    codes = fit_codes(df, ["c"])
+    got = replace_by_codes(df, codes, ["c"])
+    wrong = got.where(F.col("c") != F.when(F.col("id") % 2 == 0, 1_000_000).otherwise((F.col("id") / 2).cast("long")))
+    assert got.count() == 2_000_000 and wrong.count() == 0
+
+
+def test_joined_codes_and_unseen(spark):
+    codes = fit_codes(spark.createDataFrame([("b", "y"), ("a", None)], "c string, d string"), ["c", "d"])
+    df = spark.createDataFrame([(1, "b", "y"), (2, "a", "b"), (3, None, None)], "id long, c string, d string")
+    assert sorted(map(tuple, replace_by_codes(df, codes, ["c", "d"]).collect())) == [(1, 1, 0), (2, 0, -1), (3, -1, -1)]
+
+
 def test_spec_without_columns_gives_empty_key_table(spark):
     df = spark.createDataFrame([(1, 2.0)], "SK_ID_PREV long, other double")
     out = aggregate_spec(df, "SK_ID_PREV", [("MONTHS_BALANCE", ["min"])])
