@@ -62,6 +62,22 @@ def test_incremental_bureau_features_equal_batch(spark, odd_dir, scratch):
     assert_matches(got, expected, ["SK_ID_CURR"], rtol=1e-9, atol=1e-6)
 
 
+def _versions(df) -> set[str]:
+    """Change-table versions behind ``df``, one for each batch written."""
+    return {f.rpartition("version=")[2].partition("/")[0] for f in df.inputFiles()}
+
+
+def test_small_files_of_credits_share_a_batch(spark, odd_dir, scratch):
+    """Every batch looks through what is stored, so the number of batches must not follow that of files."""
+    for name in ("bureau", "bureau_balance"):
+        _split(read_table(spark, odd_dir, name, keep_nan=True), f"{scratch}/{name}.parquet", 4)
+    got = bureau_stream.incremental_bureau_features(spark, scratch)
+    # One batch of credits and one of monthly statuses.
+    assert len(_versions(got)) == 2
+    expected = bureau_jobs.build_bureau_features(read_table(spark, odd_dir, "bureau"), read_table(spark, odd_dir, "bureau_balance"))
+    assert_matches(got.toPandas(), expected.toPandas(), ["SK_ID_CURR"], rtol=1e-9, atol=1e-6)
+
+
 def test_stream_scores_equal_batch_scores(spark, small_dir, scratch):
     root = scoring.fit_and_save(spark, small_dir)
     apps = read_table(spark, small_dir, "application_test", keep_nan=True)
