@@ -13,9 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.functions.columns import nan_to_null
-from riskfold.presets import TABLE_SCHEMAS
-from riskfold.streaming.changes import current, source_path, stream_locations, write_version
+from riskfold.streaming.changes import arrivals, current, source_path, stream_locations, write_version
 
 
 def lateness_state(payments: DataFrame) -> DataFrame:
@@ -30,12 +28,9 @@ def lateness_state(payments: DataFrame) -> DataFrame:
 
 
 def run_lateness_stream(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        files_per_batch: int = 1, timeout: float | None = None) -> None:
+                        files_per_batch: int | None = 1, timeout: float | None = None) -> None:
     """Process every file available under ``source`` and stop."""
-    payments = nan_to_null(
-        spark.readStream.schema(TABLE_SCHEMAS["installments_payments"])
-        .option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    )
+    payments = arrivals(spark, "installments_payments", source, files_per_batch)
     query = (
         lateness_state(payments).writeStream.outputMode("update")
         .foreachBatch(lambda batch, batch_id: write_version(batch, table, batch_id))
@@ -58,5 +53,5 @@ def lateness_table(spark: SparkSession, table: str) -> DataFrame:
 def stream_instalment_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = source_path(tables_dir, "installments_payments")
     table, checkpoint = stream_locations(spark, "instalment_lateness", source)
-    run_lateness_stream(spark, source, table, checkpoint)
+    run_lateness_stream(spark, source, table, checkpoint, files_per_batch=None)
     return lateness_table(spark, table)

@@ -78,6 +78,13 @@ def test_small_files_of_credits_share_a_batch(spark, odd_dir, scratch):
     assert_matches(got.toPandas(), expected.toPandas(), ["SK_ID_CURR"], rtol=1e-9, atol=1e-6)
 
 
+def test_small_files_of_payments_share_a_batch(spark, odd_dir, scratch):
+    _split(read_table(spark, odd_dir, "installments_payments", keep_nan=True), f"{scratch}/installments_payments.parquet", 4)
+    got = lateness.stream_instalment_lateness(spark, scratch)
+    assert len(_versions(got)) == 1
+    assert_matches(got.toPandas(), previous.instalment_lateness(spark, odd_dir).toPandas(), ["SK_ID_PREV"])
+
+
 def test_stream_scores_equal_batch_scores(spark, small_dir, scratch):
     root = scoring.fit_and_save(spark, small_dir)
     apps = read_table(spark, small_dir, "application_test", keep_nan=True)
