@@ -15,7 +15,7 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskfold.functions.columns import col, nan_to_null
+from riskfold.functions.columns import col
 from riskfold.operators.encode import assemble
 from riskfold.operators.models import positive_probability
 from riskfold.plans.applications import (
@@ -27,10 +27,10 @@ from riskfold.plans.applications import (
 from riskfold.plans.assemble import ModelTables, history_features, join_features, stored_tables
 from riskfold.plans.scoring import save_logistic, vector_inputs
 from riskfold.operators.models import fit_logistic
-from riskfold.presets import CREDIT_TABLES, TABLE_SCHEMAS
+from riskfold.presets import CREDIT_TABLES
 from riskfold.sources.sinks import input_signature, mark_complete, new_version, versions
 from riskfold.sources.tables import read_table
-from riskfold.streaming.changes import current, source_path, stream_locations, write_version
+from riskfold.streaming.changes import arrivals, current, source_path, stream_locations, write_version
 
 LABEL = "TARGET"
 TRAINING_TABLES = tuple(t for t in CREDIT_TABLES if t != "application_test")
@@ -84,15 +84,14 @@ class SavedScorer:
 
 
 def run_scoring_stream(spark: SparkSession, root: str, source: str, table: str, checkpoint: str,
-                       files_per_batch: int = 1, timeout: float | None = None) -> None:
+                       files_per_batch: int | None = 1, timeout: float | None = None) -> None:
     scorer = SavedScorer(spark, root)
-    arrivals = nan_to_null(spark.readStream.schema(TABLE_SCHEMAS["application_test"])
-                           .option("maxFilesPerTrigger", files_per_batch).parquet(source))
+    applications = arrivals(spark, "application_test", source, files_per_batch)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         write_version(scorer.score(batch), table, batch_id)
 
-    q = (arrivals.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    q = (applications.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination(timeout)
 
@@ -101,7 +100,7 @@ def stream_score_applications(spark: SparkSession, tables_dir: str) -> DataFrame
     root = fit_and_save(spark, tables_dir)
     source = source_path(tables_dir, "application_test")
     table, checkpoint = stream_locations(spark, "score_applications", source, model=root)
-    run_scoring_stream(spark, root, source, table, checkpoint)
+    run_scoring_stream(spark, root, source, table, checkpoint, files_per_batch=None)
     return current(spark, table, KEY)
 
 

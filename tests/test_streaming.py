@@ -96,4 +96,9 @@ def test_stream_scores_equal_batch_scores(spark, small_dir, scratch):
     got = current(spark, table, "SK_ID_CURR").toPandas()
     expected = scoring.batch_scores(spark, small_dir, root).toPandas()
     assert got["SK_ID_CURR"].is_unique
+    # Each batch joins all stored histories, so small files share one.
+    scoring.run_scoring_stream(spark, root, source, f"{table}-at-once", f"{cp}-at-once", files_per_batch=None)
+    at_once = current(spark, f"{table}-at-once", "SK_ID_CURR")
+    assert len(_versions(at_once)) == 1
+    assert_matches(at_once.toPandas(), got, ["SK_ID_CURR"], rtol=0, atol=1e-9)
     assert_matches(got, expected, ["SK_ID_CURR"], rtol=0, atol=1e-9)
