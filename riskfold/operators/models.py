@@ -2,8 +2,8 @@
 
 Logistic regression (exact L2 optimum), random forest and one feed-forward
 network are MLlib estimators.  The mini-batch network recipe (ReLU, dropout,
-Adam, reshuffled 512-row batches) has no MLlib equivalent; it runs in tasks that
-add up their gradients after every batch.  Boosted trees are in ``boosting``.
+Adam, reshuffled 512-row batches) has no MLlib equivalent; the network goes from
+task to task, and each trains it on its own rows.  Boosted trees are in ``boosting``.
 """
 
 from __future__ import annotations
@@ -98,8 +98,8 @@ class Network:
         weights, biases = [], []
         for fan_in, fan_out in zip(sizes[:-1], sizes[1:]):
             bound = 1.0 / math.sqrt(fan_in)
-            weights.append(rng.uniform(-bound, bound, size=(fan_in, fan_out)))
-            biases.append(rng.uniform(-bound, bound, size=fan_out))
+            weights.append(rng.uniform(-bound, bound, size=(fan_in, fan_out)).astype(np.float32))
+            biases.append(rng.uniform(-bound, bound, size=fan_out).astype(np.float32))
         net = Network(weights, biases)
         net.m = [np.zeros_like(p) for p in net.params()]
         net.v = [np.zeros_like(p) for p in net.params()]
@@ -145,14 +145,16 @@ class Network:
         last = len(self.weights) - 1
         for i, (w, b) in enumerate(zip(self.weights[:last], self.biases)):
             z = h @ w + b
-            keep = (rng.random(z.shape) >= dropout) / (1.0 - dropout) if i < dropout_layers and dropout > 0 else 1.0
-            masks.append((z > 0) * keep)
+            keep = z > 0
+            if i < dropout_layers and dropout > 0:
+                keep &= rng.random(z.shape, np.float32) >= dropout
+            masks.append(keep * z.dtype.type(1 / (1 - dropout) if i < dropout_layers else 1))
             h = z * masks[-1]
             acts.append(h)
-        p = 1.0 / (1.0 + np.exp(-np.clip((h @ self.weights[last] + self.biases[last])[:, 0], -60, 60)))
+        p = 1.0 / (1.0 + np.exp(-np.clip((h @ self.weights[last] + self.biases[last])[:, 0].astype(np.float64), -60, 60)))
         sure = np.clip(p, 1e-12, 1 - 1e-12)
         loss = -np.sum(y * np.log(sure) + (1 - y) * np.log(1 - sure))
-        grad = (p - y)[:, None]
+        grad = (p - y)[:, None].astype(h.dtype)
         gw, gb = [], []
         for i in range(last, -1, -1):
             gw.insert(0, acts[i].T @ grad)
@@ -165,13 +167,13 @@ class Network:
         """One Adam step along the mean gradient of a batch."""
         self.step += 1
         params = self.params()
+        # The corrections for the first steps are numbers, so they need no arrays of their own.
+        slow, first = math.sqrt(1 - beta2 ** self.step), 1 - beta1 ** self.step
         for j, g in enumerate(np.split(gradient, np.cumsum([p.size for p in params])[:-1])):
-            g = g.reshape(params[j].shape)
+            g = g.reshape(params[j].shape).astype(params[j].dtype)
             self.m[j] = beta1 * self.m[j] + (1 - beta1) * g
             self.v[j] = beta2 * self.v[j] + (1 - beta2) * g * g
-            m_hat = self.m[j] / (1 - beta1 ** self.step)
-            v_hat = self.v[j] / (1 - beta2 ** self.step)
-            params[j] = params[j] - rate * m_hat / (np.sqrt(v_hat) + eps)
+            params[j] = params[j] - (rate * slow / first) * self.m[j] / (np.sqrt(self.v[j]) + eps * slow)
         self.set_params(params)
 
 
@@ -191,30 +193,46 @@ def fit_minibatch_network(
 ) -> tuple[Network, list[float]]:
     """Train the recipe; returns the network and the mean batch loss of every epoch.
 
-    Every batch has ``batch`` rows (the last of an epoch may have fewer), to
-    which each task adds its share from its own reshuffled rows.  All tasks add
-    up their gradients and take the same step.
+    Rows are dealt out to the tasks at random.  In every epoch the network visits
+    all tasks in a new order, and each trains it on its own reshuffled rows, so
+    that only the network travels, not a gradient after every batch.  Rows that
+    do not fill a batch go on with it: every batch has ``batch`` rows, only the
+    last of an epoch may have fewer.
     """
     tasks = tasks or task_count(train, train.count())
 
     def step(ids: np.ndarray, x: np.ndarray, y: np.ndarray, together: Together) -> Iterator[pa.RecordBatch]:
-        net, x = Network.init(dimension, hidden, seed), x.reshape(len(y), dimension).astype(np.float64)
-        ends = np.cumsum(together.gather(np.array([len(y)]))).astype(int)
-        n, end = int(ends[-1]), int(ends[together.task])
-        # Of the first m rows of an epoch; over all tasks these are m.
-        own = lambda m: end * m // n - (end - len(y)) * m // n
-        for epoch in range(1, epochs + 1):
+        x, turns = x.reshape(len(y), dimension), epochs * together.tasks
+        orders = [np.random.default_rng([seed, epoch]).permutation(together.tasks) for epoch in range(epochs)]
+        if together.task == orders[0][0]:
+            nothing = (np.zeros((0, dimension), np.float32), np.zeros(0))
+            together.hand_on(0, (Network.init(dimension, hidden, seed), nothing, [[] for _ in range(epochs)]))
+        for turn in range(turns):
+            epoch, place = divmod(turn, together.tasks)
+            if together.task != orders[epoch][place]:
+                continue
+            net, (left_x, left_y), losses = together.take_over(turn)
             rng = np.random.default_rng([seed, epoch, together.task])
-            order, losses = rng.permutation(len(y)), []
-            for first in range(0, n, batch):
-                last = min(n, first + batch)
-                rows = order[own(first):own(last)]
-                mean = together.total(net.gradients(x[rows], y[rows], rng, dropout, min(2, len(hidden)))) / (last - first)
+            order, ahead = rng.permutation(len(y)), len(left_y)
+            ends_epoch = place == together.tasks - 1
+            total = ahead + len(y)
+            until = total if ends_epoch else total - total % batch
+            for first in range(0, until, batch):
+                own = order[max(0, first - ahead):max(0, min(first + batch, until) - ahead)]
+                bx, by = np.concatenate([left_x[first:first + batch], x[own]]), np.concatenate([left_y[first:first + batch], y[own]])
+                mean = net.gradients(bx, by, rng, dropout, min(2, len(hidden))) / len(by)
                 net.update(mean[:-1], rate)
-                losses.append(mean[-1])
+                losses[epoch].append(float(mean[-1]))
+            rest = order[max(0, until - ahead):]
+            left = (np.concatenate([left_x[until:], x[rest]]), np.concatenate([left_y[until:], y[rest]]))
+            if ends_epoch:
+                losses[epoch] = float(np.mean(losses[epoch] or [0.0]))
+            together.hand_on(turn + 1, (net, left, losses))
+        if together.task == 0:
+            net, _, losses = together.take_over(turns)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([epoch], pa.int32()), pa.array([float(np.mean(losses or [0.0]))]),
-                 pa.array([net.to_bytes() if epoch == epochs else None], pa.binary())], ["epoch", "loss", "network"])
+                [pa.array(range(1, epochs + 1), pa.int32()), pa.array(losses, pa.float64()),
+                 pa.array([None] * (epochs - 1) + [net.to_bytes()], pa.binary())], ["epoch", "loss", "network"])
 
     results = train_together(train, label, id_col, features_col, tasks, "epoch int, loss double, network binary", step)
     found = sorted(results.collect(), key=lambda r: r["epoch"])

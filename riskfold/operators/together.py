@@ -1,18 +1,20 @@
-"""Training loops whose tasks stay up together and add up their sums between steps.
+"""Training loops whose tasks stay up together and exchange sums or models between steps.
 
 Gradient training takes thousands of short steps, too many for a Spark job each.
 Spark's barrier mode starts all tasks of one job at once, and all again if one is
-lost.  Each task keeps its share of the rows in memory; in every step all tasks
-add up their sums and take the same decision from the total, so the result is that
-of one task that holds all rows, up to rounding.
+lost.  Each task keeps its share of the rows in memory.  Where a step needs all
+rows, all tasks add up their sums and take the same decision from the total, so the
+result is that of one task that holds all rows, up to rounding.  Where a step needs
+few rows, the model goes from task to task instead, and each takes many steps.
 
-Sums are exchanged as small files in the shared checkpoint folder.  Spark's own
-exchange between barrier tasks takes a second each time, a file some milliseconds.
+Messages are small files in the shared checkpoint folder.  Spark's own exchange
+between barrier tasks takes a second each time, a file some milliseconds.
 """
 
 from __future__ import annotations
 
 import math
+import pickle
 import time
 import uuid
 import zlib
@@ -43,19 +45,35 @@ class Together:
         self.path = f"{path}/{context.allGather(uuid.uuid4().hex)[0]}"
         self.files.create_dir(self.path)
 
+    def _write(self, name: str, message: bytes) -> None:
+        place = f"{self.path}/{name}"
+        with self.files.open_output_stream(f"{place}.part") as out:
+            out.write(message)
+        self.files.move(f"{place}.part", place)
+
+    def _read(self, name: str) -> bytes:
+        """The message ``name``, as soon as it is there; the longer it takes, the less often this looks."""
+        place, pause = f"{self.path}/{name}", 0.001
+        while self.files.get_file_info(place).type == fs.FileType.NotFound:
+            time.sleep(pause)
+            pause = min(0.05, 1.05 * pause)
+        with self.files.open_input_stream(place) as message:
+            return message.read()
+
+    def hand_on(self, turn: int, state: object) -> None:
+        """Leave ``state`` to the task whose turn it is next."""
+        self._write(f"turn-{turn}", pickle.dumps(state))
+
+    def take_over(self, turn: int) -> object:
+        """What the task before handed on for ``turn``; only one task may take it."""
+        state = pickle.loads(self._read(f"turn-{turn}"))
+        self.files.delete_file(f"{self.path}/turn-{turn}")
+        return state
+
     def gather(self, values: np.ndarray) -> np.ndarray:
         """``values`` of every task, in order of tasks."""
-        own = f"{self.path}/{self.step}-{self.task}"
-        with self.files.open_output_stream(f"{own}.part") as out:
-            out.write(zlib.compress(np.ascontiguousarray(values, np.float64).tobytes(), 1))
-        self.files.move(f"{own}.part", own)
-        found = []
-        for task in range(self.tasks):
-            place = f"{self.path}/{self.step}-{task}"
-            while self.files.get_file_info(place).type == fs.FileType.NotFound:
-                time.sleep(0.001)
-            with self.files.open_input_stream(place) as message:
-                found.append(np.frombuffer(zlib.decompress(message.read())))
+        self._write(f"{self.step}-{self.task}", zlib.compress(np.ascontiguousarray(values, np.float64).tobytes(), 1))
+        found = [np.frombuffer(zlib.decompress(self._read(f"{self.step}-{task}"))) for task in range(self.tasks)]
         # All tasks have read a message once they have sent the next one.
         if self.step:
             self.files.delete_file(f"{self.path}/{self.step - 1}-{self.task}")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 
-from riskfold.operators import boosting
+from riskfold.operators import boosting, models
 from riskfold.operators.models import fit_minibatch_network
 from riskfold.operators.together import train_together
 
@@ -84,3 +86,23 @@ def test_network_learns_from_batches(train):
     x, y = planted()
     p = net.predict(x)
     assert p[y == 1].mean() > p[y == 0].mean() + 0.1
+
+
+def test_tasks_exchange_the_network_once_an_epoch_not_once_a_batch(monkeypatch):
+    x, y = planted(1000)
+    sent = {}
+
+    class Counted:
+        task, tasks = 0, 1
+        hand_on = staticmethod(sent.__setitem__)
+        take_over = staticmethod(sent.get)
+        gather = total = staticmethod(lambda values: sent.setdefault(len(sent), values))
+
+    def here(*arguments):
+        rows = [r for batch in arguments[-1](np.arange(len(y)), x, y, Counted) for r in batch.to_pylist()]
+        return SimpleNamespace(collect=lambda: rows)
+
+    monkeypatch.setattr(models, "train_together", here)
+    net, losses = fit_minibatch_network(None, "TARGET", 5, (4,), epochs=3, batch=10, tasks=1)
+    assert net.step == 300 and len(losses) == 3
+    assert len(sent) == 4
