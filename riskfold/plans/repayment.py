@@ -7,6 +7,8 @@ reduced to one row per loan, or to one per applicant, before any join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +20,14 @@ INSTALMENT_KEY = ["SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER
 ARREARS_DAYS = 30
 # The last year before the application, in reported months and in days.
 RECENT_MONTHS, RECENT_DAYS = -12, -365
+# Rows that one task sorts and adds up at a time.
+ROWS_PER_TASK = 250_000
+
+
+def tasks_for(*tables: DataFrame) -> int:
+    """Tasks for a shuffle of these stored tables: more for more rows, so that none needs more memory."""
+    usual = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, math.ceil(sum(t.count() for t in tables) / ROWS_PER_TASK))
 
 
 def reconcile(payments: DataFrame) -> DataFrame:
@@ -27,7 +37,7 @@ def reconcile(payments: DataFrame) -> DataFrame:
     whose end the payments reach the amount due, both rounded to cents.
     """
     # One shuffle: all rows of an instalment meet once, and later steps need no other partitioning.
-    rows = payments.repartition(*INSTALMENT_KEY[:3]).distinct()
+    rows = payments.repartition(tasks_for(payments), *INSTALMENT_KEY[:3]).distinct()
     is_payment = F.col("DAYS_ENTRY_PAYMENT").isNotNull() & F.col("AMT_PAYMENT").isNotNull()
     daily = rows.groupBy(*INSTALMENT_KEY, F.when(is_payment, F.col("DAYS_ENTRY_PAYMENT")).alias("day")).agg(
         F.count_if(is_payment).alias("payments"), F.sum(F.when(is_payment, F.col("AMT_PAYMENT"))).alias("paid"))

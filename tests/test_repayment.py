@@ -34,3 +34,9 @@ def test_an_instalment_paid_in_parts_is_settled_by_the_last_part(spark):
 def test_payments_are_shuffled_once(spark, small_dir):
     plan = repayment.reconcile_instalments(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == plan.count("Exchange ") == 1
+
+
+def test_more_payments_are_spread_over_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(repayment, "ROWS_PER_TASK", 1000)
+    payments = spark.read.parquet(f"{small_dir}/installments_payments.parquet")
+    assert repayment.reconcile(payments).rdd.getNumPartitions() == -(-payments.count() // 1000)
