@@ -1,17 +1,23 @@
 """Early warning on running loans: what was known each month, and which loans then fall behind.
 
 Shape at scale: repeated months and payments are merged before the one shuffle by
-loan, so a loan's window holds at most one row per month.
+loan, so a loan's window holds at most one row per month.  The number of tasks
+grows with the rows.  The warnings store the history once, as each fit reads it
+many times.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskfold.operators import models
 from riskfold.operators.encode import assemble, fit_standardizer
-from riskfold.plans.repayment import ARREARS_DAYS, monthly_delays
+from riskfold.plans.repayment import ARREARS_DAYS, monthly_delays, tasks_for
+from riskfold.sources.sinks import checkpoint_dir
 from riskfold.sources.tables import read_table
 
 #: Months that a warning looks ahead, and days in a month of the payment dates.
@@ -23,12 +29,15 @@ SCORING_MONTHS = (-AHEAD, 0)
 
 def arrears_history(monthly: DataFrame, payments: DataFrame) -> DataFrame:
     """Per loan and month in good standing: its record so far, and whether arrears follow within six months."""
-    late = payments.where("DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT").distinct().select(
+    tasks = tasks_for(monthly, payments)
+    # Equal payments have equal whole numbers; a loan alone can hold too many of them for one task.
+    whole = [f.name for f in payments.schema.fields if isinstance(f.dataType, T.IntegralType)]
+    late = payments.where("DAYS_ENTRY_PAYMENT > DAYS_INSTALMENT").repartition(tasks, *whole).distinct().select(
         "SK_ID_PREV", F.ceil(F.col("DAYS_ENTRY_PAYMENT") / MONTH_DAYS).cast("long").alias("MONTHS_BALANCE"),
         F.lit(None).cast("long").alias("dpd"), F.lit(1).alias("late"))
     reported = monthly.select("SK_ID_PREV", "MONTHS_BALANCE", F.col("SK_DPD").alias("dpd"), F.lit(0).alias("late"))
-    months = reported.unionByName(late).groupBy("SK_ID_PREV", "MONTHS_BALANCE").agg(
-        F.max("dpd").alias("dpd"), F.sum("late").alias("late"))
+    months = reported.unionByName(late).repartition(tasks, "SK_ID_PREV", "MONTHS_BALANCE").groupBy(
+        "SK_ID_PREV", "MONTHS_BALANCE").agg(F.max("dpd").alias("dpd"), F.sum("late").alias("late")).repartition(tasks, "SK_ID_PREV")
     loan = Window.partitionBy("SK_ID_PREV").orderBy("MONTHS_BALANCE")
     so_far, ahead = loan.rangeBetween(Window.unboundedPreceding, 0), loan.rangeBetween(1, AHEAD)
     behind = F.coalesce((F.max("dpd").over(ahead) >= ARREARS_DAYS).cast("int"), F.lit(0))
@@ -66,7 +75,9 @@ def warn(history: DataFrame, month: int) -> DataFrame:
 
 def early_warning_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Warnings at the application's month, and six months before it as proof that they come true."""
-    history = arrears_training_table(spark, tables_dir)
+    folder = f"{checkpoint_dir(spark)}/arrears-{uuid.uuid4().hex}"
+    arrears_training_table(spark, tables_dir).write.parquet(folder)
+    history = spark.read.parquet(folder)
     past, present = (warn(history, month) for month in SCORING_MONTHS)
     return past.unionByName(present)
 

@@ -6,7 +6,7 @@ import pytest
 from oracle import check
 
 from riskfold.operators.evaluate import auc_value
-from riskfold.plans import early_warning, migration
+from riskfold.plans import early_warning, migration, repayment
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
@@ -36,3 +36,10 @@ def test_without_outcomes_the_chance_is_their_mean(spark):
     payments = spark.createDataFrame([], "SK_ID_PREV long, DAYS_ENTRY_PAYMENT double, DAYS_INSTALMENT double")
     history = early_warning.arrears_history(monthly, payments)
     assert [r["probability"] for r in early_warning.warn(history, 0).collect()] == [0.0, 0.0]
+
+
+def test_longer_histories_are_spread_over_more_tasks(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(repayment, "ROWS_PER_TASK", 10_000)
+    rows = sum(spark.read.parquet(f"{small_dir}/{t}.parquet").count()
+               for t in ("pos_cash_balance", "credit_card_balance", "installments_payments"))
+    assert early_warning.arrears_training_table(spark, small_dir).rdd.getNumPartitions() == -(-rows // 10_000)
