@@ -73,15 +73,16 @@ def _drawn(ids: np.ndarray, share: float, seed: int) -> np.ndarray:
 
 
 def _sums(bins: np.ndarray, node: np.ndarray, gradients: np.ndarray, nodes: int, width: int) -> np.ndarray:
-    """(2, nodes, columns, bins): gradients and curvatures by node, column and bin."""
-    columns = bins.shape[1]
-    total = np.zeros((2, nodes * columns * width))
+    """(2, nodes, columns, bins): gradients and curvatures by node, column and bin; ``bins`` has a row per column."""
+    total = np.zeros((2, nodes, len(bins), width))
     for at in range(0, len(node), SLICE):
         part = slice(at, at + SLICE)
-        place = ((node[part, None] * columns + np.arange(columns)) * width + bins[part]).ravel()
-        for k in range(2):
-            total[k] += np.bincount(place, np.repeat(gradients[k, part], columns), total.shape[1])
-    return total.reshape(2, nodes, columns, width)
+        first = node[part] * width
+        for column, values in enumerate(bins[:, part]):
+            place = first + values
+            for k in range(2):
+                total[k, :, column] += np.bincount(place, gradients[k, part], nodes * width).reshape(nodes, width)
+    return total
 
 
 def grow_tree(bins: np.ndarray, gradients: np.ndarray, columns: np.ndarray, edges: list[np.ndarray], depth: int,
@@ -89,7 +90,7 @@ def grow_tree(bins: np.ndarray, gradients: np.ndarray, columns: np.ndarray, edge
     """One tree's columns, thresholds and leaf weights, from the drawn rows of all tasks."""
     size, width = 2 ** (depth + 1) - 1, max((len(e) for e in edges), default=0) + 1
     chosen, thresholds, weights = np.full(size, -1), np.zeros(size), np.zeros(size)
-    node, used = np.zeros(len(bins), np.int64), bins[:, columns]
+    node, used = np.zeros(len(bins), np.int64), np.ascontiguousarray(bins[:, columns].T)
     worth = lambda g, h: g * g / (h + PENALTY)
     for level in range(depth + 1):
         first, nodes = 2 ** level - 1, 2 ** level
@@ -98,7 +99,7 @@ def grow_tree(bins: np.ndarray, gradients: np.ndarray, columns: np.ndarray, edge
             weights[first:] = -sums[0] / (sums[1] + PENALTY)
             break
         open_rows = node >= 0
-        g, h = together.total(_sums(used[open_rows], node[open_rows], gradients[:, open_rows], nodes, width))
+        g, h = together.total(_sums(used[:, open_rows], node[open_rows], gradients[:, open_rows], nodes, width))
         whole_g, whole_h = g[:, 0].sum(1), h[:, 0].sum(1)
         left_g, left_h = np.cumsum(g, 2)[:, :, :-1], np.cumsum(h, 2)[:, :, :-1]
         right_g, right_h = whole_g[:, None, None] - left_g, whole_h[:, None, None] - left_h
@@ -115,7 +116,7 @@ def grow_tree(bins: np.ndarray, gradients: np.ndarray, columns: np.ndarray, edge
             else:
                 weights[first + i] = -whole_g[i] / (whole_h[i] + PENALTY)
         goes_on = open_rows & splits[np.maximum(node, 0)]
-        down = 2 * node + (used[np.arange(len(node)), column[node]] > cut[node])
+        down = 2 * node + (used[column[node], np.arange(len(node))] > cut[node])
         node = np.where(goes_on, down, -1)
     return chosen, thresholds, weights
 

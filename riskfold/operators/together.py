@@ -17,7 +17,6 @@ import math
 import pickle
 import time
 import uuid
-import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -51,14 +50,15 @@ class Together:
             out.write(message)
         self.files.move(f"{place}.part", place)
 
-    def _read(self, name: str) -> bytes:
-        """The message ``name``, as soon as it is there; the longer it takes, the less often this looks."""
+    def _read(self, name: str, start: int = 0, size: int | None = None) -> bytes:
+        """The message ``name``, or ``size`` bytes of it, as soon as it is there; the longer it takes, the less often this looks."""
         place, pause = f"{self.path}/{name}", 0.001
         while self.files.get_file_info(place).type == fs.FileType.NotFound:
             time.sleep(pause)
             pause = min(0.05, 1.05 * pause)
-        with self.files.open_input_stream(place) as message:
-            return message.read()
+        with self.files.open_input_file(place) as message:
+            message.seek(start)
+            return message.read(size)
 
     def hand_on(self, turn: int, state: object) -> None:
         """Leave ``state`` to the task whose turn it is next."""
@@ -70,18 +70,24 @@ class Together:
         self.files.delete_file(f"{self.path}/turn-{turn}")
         return state
 
-    def gather(self, values: np.ndarray) -> np.ndarray:
-        """``values`` of every task, in order of tasks."""
-        self._write(f"{self.step}-{self.task}", zlib.compress(np.ascontiguousarray(values, np.float64).tobytes(), 1))
-        found = [np.frombuffer(zlib.decompress(self._read(f"{self.step}-{task}"))) for task in range(self.tasks)]
+    def _exchange(self, values: np.ndarray, start: int = 0, size: int | None = None) -> list[np.ndarray]:
+        """The ``values`` that every task sends, or ``size`` of them, in order of tasks."""
+        self._write(f"{self.step}-{self.task}", values.tobytes())
+        length = None if size is None else 8 * size
+        found = [np.frombuffer(self._read(f"{self.step}-{task}", 8 * start, length)) for task in range(self.tasks)]
         # All tasks have read a message once they have sent the next one.
         if self.step:
             self.files.delete_file(f"{self.path}/{self.step - 1}-{self.task}")
         self.step += 1
-        return np.stack(found).reshape(-1, *values.shape)
+        return found
 
     def total(self, values: np.ndarray) -> np.ndarray:
-        return self.gather(values).sum(0)
+        """The sum of all tasks' ``values``: each task adds up one part of them, and all take the parts from there."""
+        flat = np.ascontiguousarray(values, np.float64).ravel()
+        edges = [len(flat) * task // self.tasks for task in range(self.tasks + 1)]
+        start, end = edges[self.task:self.task + 2]
+        part = np.stack(self._exchange(flat, start, end - start)).sum(0)
+        return np.concatenate(self._exchange(part)).reshape(values.shape)
 
 
 def task_count(df: DataFrame, rows: int) -> int:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 
@@ -34,6 +35,27 @@ class Alone:
     total = staticmethod(lambda values: values)
 
 
+def test_sums_by_node_column_and_bin(monkeypatch):
+    draw = np.random.default_rng(5)
+    bins, node, g = draw.integers(0, 4, (3, 50), np.uint8), draw.integers(0, 2, 50), draw.integers(0, 9, (2, 50)).astype(float)
+    monkeypatch.setattr(boosting, "SLICE", 20)
+    expected = [[[[g[k, (node == n) & (bins[c] == b)].sum() for b in range(4)] for c in range(3)] for n in range(2)] for k in range(2)]
+    assert boosting._sums(bins, node, g, 2, 4).tolist() == expected
+
+
+def test_total_moves_each_sum_about_twice(spark, train):
+    """What a task reads must not grow with the number of tasks."""
+    def step(ids, x, y, together):
+        read, seen = together._read, []
+        together._read = lambda *place: seen.append(read(*place)) or seen[-1]
+        totals = [together.total(np.arange(n, dtype=float) + together.task) for n in (1, 3, 6000)]
+        right = all(np.array_equal(t, 4 * np.arange(len(t)) + 6) for t in totals)
+        yield pa.RecordBatch.from_arrays([pa.array([right]), pa.array([sum(map(len, seen))])], ["right", "read"])
+
+    found = train_together(train, "TARGET", "SK_ID_CURR", "features", 4, "right boolean, read long", step).collect()[0]
+    assert found["right"] and found["read"] <= 2.1 * 8 * 6004
+
+
 def test_best_split_against_all_splits():
     x, y = planted(400)
     edges = [np.unique(np.quantile(c, np.arange(1, 8) / 8)).astype(np.float32) for c in x.T]
