@@ -16,6 +16,7 @@ consume it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,8 +66,11 @@ def model_tables(spark: SparkSession, tables_dir: str, train_apps: DataFrame | N
     learners = None if train_apps is None else train_apps.select(KEY)
     train_apps = read_table(spark, tables_dir, "application_train") if train_apps is None else train_apps
     test_apps = read_table(spark, tables_dir, "application_test") if test_apps is None else test_apps
-    chosen = fit_selected_application_features(train_apps)
-    bureau_feats, previous_feats = history_features(spark, tables_dir, learners)
+    # Neither needs the other, and the applicant table is too small to keep all cores busy.
+    with ThreadPoolExecutor(1) as side_by_side:
+        histories = side_by_side.submit(history_features, spark, tables_dir, learners)
+        chosen = fit_selected_application_features(train_apps)
+        bureau_feats, previous_feats = histories.result()
     train = join_features(chosen.frame(train_apps, [KEY, LABEL]), bureau_feats, previous_feats)
     test_keep = [KEY, LABEL] if LABEL in test_apps.columns else [KEY]
     test = join_features(chosen.frame(test_apps, test_keep), bureau_feats, previous_feats)

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import contextlib
 import io
+import threading
 
 import pytest
 
-from riskfold.plans import bureau, previous, profiling
+from riskfold.plans import assemble, bureau, previous, profiling
 from riskfold.sources.tables import read_table
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
@@ -56,3 +57,20 @@ def test_results_do_not_depend_on_shuffle_partitions(spark, odd_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert first == second
+
+
+def test_histories_and_applicant_features_are_built_side_by_side(spark, monkeypatch):
+    class Met(Exception):
+        pass
+
+    both = threading.Barrier(2)
+
+    def meet(*_):
+        both.wait(timeout=10)
+        raise Met
+
+    monkeypatch.setattr(assemble, "history_features", meet)
+    monkeypatch.setattr(assemble, "fit_selected_application_features", meet)
+    applicants = spark.range(1).withColumnRenamed("id", "SK_ID_CURR")
+    with pytest.raises(Met):
+        assemble.model_tables(spark, "not read", applicants, applicants)
