@@ -65,11 +65,16 @@ def bin_edges(train: DataFrame, features_col: str = "features", bins: int = BINS
     return [found[i].astype(np.float32) for i in range(len(found))]
 
 
-def _drawn(ids: np.ndarray, share: float, seed: int) -> np.ndarray:
-    """A random ``share`` of rows that depends on nothing but their ids."""
+def hashed(ids: np.ndarray, seed: int) -> np.ndarray:
+    """A random number from 0 to 1 for each row that depends on nothing but its id."""
     mixed = (ids.view(np.uint64) ^ np.uint64(xxhash.xxh3_64_intdigest(str(seed)))) * np.uint64(0x9E3779B97F4A7C15)
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed >> np.uint64(11)) < share * (1 << 53)
+    return (mixed >> np.uint64(11)) / (1 << 53)
+
+
+def _drawn(ids: np.ndarray, share: float, seed: int) -> np.ndarray:
+    """A random ``share`` of rows."""
+    return hashed(ids, seed) < share
 
 
 def _sums(bins: np.ndarray, node: np.ndarray, gradients: np.ndarray, nodes: int, width: int) -> np.ndarray:

@@ -89,6 +89,15 @@ class Together:
         part = np.stack(self._exchange(flat, start, end - start)).sum(0)
         return np.concatenate(self._exchange(part)).reshape(values.shape)
 
+    def by_part(self, values: np.ndarray, decide: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """``decide``'s row for each row of the tasks' summed ``values``: each task decides on a part, and all take the results."""
+        flat = np.ascontiguousarray(values, np.float64).reshape(len(values), -1)
+        start, end = (len(flat) * task // self.tasks for task in (self.task, self.task + 1))
+        width = flat.shape[1]
+        part = np.stack(self._exchange(flat.ravel(), start * width, (end - start) * width)).sum(0).reshape(-1, width)
+        decided = self._exchange(decide(part).ravel() if len(part) else np.zeros(0))
+        return np.concatenate(decided).reshape(len(flat), -1)
+
 
 def task_count(df: DataFrame, rows: int) -> int:
     """Tasks that can run at once and have enough to do; more than one wherever possible."""

@@ -24,6 +24,7 @@ from riskfold.operators.encode import (
     unique_names,
 )
 from riskfold.operators.evaluate import roc_auc
+from riskfold.operators.forest import fit_forest
 from riskfold.operators.impute import Cleaning
 from riskfold.operators.ranking import level_codes, prefix_sums, with_row_index
 from riskfold.plans.cleaning import apply_train_cleaning, fit_application_cleaning
@@ -196,10 +197,8 @@ def ranked_application_features(train: DataFrame, encoding: ApplicationEncoding
     """Forest importances of the cleaned, drop-first encoded training columns."""
     encoding = fit_application_encoding(train) if encoding is None else encoding
     data = encoded_rows(encoding, train, [KEY, LABEL]).where(F.col(LABEL).isNotNull())
-    return selection.forest_importances(
-        data, encoding.feature_names(), LABEL, trees=FOREST_SELECTION["trees"],
-        max_depth=FOREST_SELECTION["max_depth"], seed=SEED,
-    )
+    model = fit_forest(data, LABEL, KEY, FOREST_SELECTION["trees"], FOREST_SELECTION["max_depth"], SEED)
+    return selection.rank_importances(data.sparkSession, encoding.feature_names(), model.importances.tolist())
 
 
 def forest_importances(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,6 +30,7 @@ from riskfold.operators import models
 from riskfold.operators.boosting import fit_boosted_trees, score_boosted_trees
 from riskfold.operators.encode import Standardizer, assemble, fit_standardizer
 from riskfold.operators.evaluate import auc_value, roc_auc
+from riskfold.operators.forest import fit_forest
 from riskfold.operators.reduce import cumulative, fit_components
 from riskfold.operators.ranking import with_row_index
 from riskfold.operators.sampling import holdout_split
@@ -116,14 +117,8 @@ def fit_and_score(name: str, inputs: Inputs, progress: str | None = None) -> tup
         model = models.fit_logistic(ptrain, LABEL, features_col="projected")
         return models.score(model, ptest, KEY, features_col="projected"), (comps, k, model)
     if name == "random_forest":
-        counts = {r[LABEL]: r["count"] for r in train.groupBy(LABEL).count().collect()}
-        n = sum(counts.values())
-        weight = F.lit(0.0)
-        for label_value, rows in counts.items():
-            weight = F.when(F.col(LABEL) == F.lit(label_value), F.lit(n / (len(counts) * rows))).otherwise(weight)
-        model = models.fit_random_forest(train.withColumn("weight", weight), LABEL, RANDOM_FOREST["trees"],
-                                         RANDOM_FOREST["max_depth"], SEED, weight_col="weight")
-        return models.score(model, test, KEY), model
+        model = fit_forest(train, LABEL, KEY, RANDOM_FOREST["trees"], RANDOM_FOREST["max_depth"], SEED, balanced=True)
+        return score_boosted_trees(model, test, KEY), model
     if name == "boosted_trees":
         model = fit_boosted_trees(train, LABEL, KEY, BOOSTED_TREES["rounds"], BOOSTED_TREES["rate"], BOOSTED_TREES["max_depth"],
                                   BOOSTED_TREES["subsample"], BOOSTED_TREES["colsample"], SEED, progress=progress)
