@@ -1,26 +1,23 @@
 """Binary classifiers over a vector column, and their scores.
 
-Logistic regression (exact L2 optimum), random forest and one feed-forward
-network are MLlib estimators.  The mini-batch network recipe (ReLU, dropout,
-Adam, reshuffled 512-row batches) has no MLlib equivalent; the network goes from
-task to task, and each trains it on its own rows.  Boosted trees are in ``boosting``.
+Logistic regression (exact L2 optimum) is an MLlib estimator.  One feed-forward
+network takes L-BFGS steps along the gradient of all rows, which tasks add up.
+The mini-batch recipe (ReLU, dropout, Adam, reshuffled 512-row batches) takes
+many small steps, so there the network goes from task to task, and each trains it
+on its own rows.  Trees are in ``boosting`` and ``forest``.
 """
 
 from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import (
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,26 +48,6 @@ def fit_logistic(train: DataFrame, label: str, c: float = 1.0, max_iter: int = 1
     return lr.fit(train.select(F.col(label).cast("double").alias(label), features_col))
 
 
-def fit_random_forest(train: DataFrame, label: str, trees: int = 200, max_depth: int = 10, seed: int = 42,
-                      weight_col: str | None = None, features_col: str = "features"):
-    rf = RandomForestClassifier(featuresCol=features_col, labelCol=label, numTrees=trees, maxDepth=max_depth,
-                                seed=seed, impurity="gini", featureSubsetStrategy="sqrt")
-    cols = [F.col(label).cast("double").alias(label), features_col]
-    if weight_col:
-        rf = rf.setWeightCol(weight_col)
-        cols.append(weight_col)
-    return rf.fit(train.select(*cols))
-
-
-def fit_network(train: DataFrame, label: str, dimension: int, hidden: tuple[int, ...] = (128, 64, 32),
-                seed: int = 42, max_iter: int = 100, features_col: str = "features"):
-    mlp = MultilayerPerceptronClassifier(
-        featuresCol=features_col, labelCol=label, layers=[dimension, *hidden, 2], seed=seed, maxIter=max_iter,
-        blockSize=128,
-    )
-    return mlp.fit(train.select(F.col(label).cast("double").alias(label), features_col))
-
-
 def score(model, df: DataFrame, id_col: str, features_col: str = "features") -> DataFrame:
     """``(id, TARGET)`` with TARGET the probability of class 1."""
     out = model.transform(df.select(col(id_col), features_col))
@@ -78,29 +55,37 @@ def score(model, df: DataFrame, id_col: str, features_col: str = "features") ->
 
 
 # ---------------------------------------------------------------------------
-# Mini-batch network with dropout.
+# Feed-forward networks.
+
+#: Rows whose gradient is computed in one go.
+SLICE = 4096
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-np.clip(z, -60, 60)))
 
 
 @dataclass
 class Network:
-    """Weights and Adam state of a ReLU network with one sigmoid output."""
+    """Weights and Adam state of a network with one sigmoid output; hidden units are ReLU or, if ``smooth``, sigmoid."""
 
     weights: list[np.ndarray]
     biases: list[np.ndarray]
     m: list[np.ndarray] = field(default_factory=list)
     v: list[np.ndarray] = field(default_factory=list)
     step: int = 0
+    smooth: bool = False
 
     @staticmethod
-    def init(dimension: int, hidden: tuple[int, ...], seed: int) -> "Network":
+    def init(dimension: int, hidden: tuple[int, ...], seed: int, smooth: bool = False) -> "Network":
         rng = np.random.default_rng(seed)
         sizes = [dimension, *hidden, 1]
         weights, biases = [], []
         for fan_in, fan_out in zip(sizes[:-1], sizes[1:]):
-            bound = 1.0 / math.sqrt(fan_in)
+            bound = 2.4 / fan_in if smooth else 1.0 / math.sqrt(fan_in)
             weights.append(rng.uniform(-bound, bound, size=(fan_in, fan_out)).astype(np.float32))
             biases.append(rng.uniform(-bound, bound, size=fan_out).astype(np.float32))
-        net = Network(weights, biases)
+        net = Network(weights, biases, smooth=smooth)
         net.m = [np.zeros_like(p) for p in net.params()]
         net.v = [np.zeros_like(p) for p in net.params()]
         return net
@@ -117,7 +102,7 @@ class Network:
         arrays = {f"p{i}": p for i, p in enumerate(self.params())}
         arrays.update({f"m{i}": p for i, p in enumerate(self.m)})
         arrays.update({f"v{i}": p for i, p in enumerate(self.v)})
-        np.savez(buf, step=np.array(self.step), layers=np.array(len(self.weights)), **arrays)
+        np.savez(buf, step=np.array(self.step), layers=np.array(len(self.weights)), smooth=np.array(self.smooth), **arrays)
         return buf.getvalue()
 
     @staticmethod
@@ -127,7 +112,7 @@ class Network:
         n = 2 * k
         params = [z[f"p{i}"] for i in range(n)]
         net = Network(params[:k], params[k:], [z[f"m{i}"] for i in range(n)], [z[f"v{i}"] for i in range(n)],
-                      int(z["step"]))
+                      int(z["step"]), bool(z["smooth"]))
         return net
 
     def predict(self, x: np.ndarray) -> np.ndarray:
@@ -135,16 +120,21 @@ class Network:
         for i, (w, b) in enumerate(zip(self.weights, self.biases)):
             h = h @ w + b
             if i < len(self.weights) - 1:
-                h = np.maximum(h, 0.0)
-        return 1.0 / (1.0 + np.exp(-np.clip(h[:, 0], -60, 60)))
+                h = _sigmoid(h) if self.smooth else np.maximum(h, 0.0)
+        return _sigmoid(h[:, 0])
 
     def gradients(self, x: np.ndarray, y: np.ndarray, rng: np.random.Generator, dropout: float,
                   dropout_layers: int) -> np.ndarray:
-        """Gradients of the cross-entropy summed over rows, dropout on, and that sum itself at the end."""
+        """Gradients of the cross-entropy summed over rows, and that sum itself at the end; dropout is for ReLU units."""
         acts, masks, h = [x], [], x
         last = len(self.weights) - 1
         for i, (w, b) in enumerate(zip(self.weights[:last], self.biases)):
             z = h @ w + b
+            if self.smooth:
+                h = _sigmoid(z)
+                masks.append(h * (1 - h))
+                acts.append(h)
+                continue
             keep = z > 0
             if i < dropout_layers and dropout > 0:
                 keep &= rng.random(z.shape, np.float32) >= dropout
@@ -177,6 +167,72 @@ class Network:
         self.set_params(params)
 
 
+def descend(measure: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, iterations: int,
+            memory: int = 10) -> Iterator[np.ndarray]:
+    """The point after each L-BFGS iteration; ``measure`` gives loss and gradient.  Ends early where no step helps."""
+    loss, slope = measure(point)
+    moves: list[tuple[np.ndarray, np.ndarray]] = []
+    for _ in range(iterations):
+        direction, parts = -slope, []
+        for moved, turned in reversed(moves):
+            parts.append(moved @ direction / (moved @ turned))
+            direction = direction - parts[-1] * turned
+        if moves:
+            moved, turned = moves[-1]
+            direction = direction * (moved @ turned / (turned @ turned))
+        for (moved, turned), part in zip(moves, reversed(parts)):
+            direction = direction + (part - turned @ direction / (moved @ turned)) * moved
+        step, fall = 1.0 if moves else 1 / max(1.0, float(np.linalg.norm(slope))), slope @ direction
+        following, (lower, level) = point + step * direction, measure(point + step * direction)
+        while not lower <= loss + 1e-4 * step * fall:
+            step /= 2
+            if step < 1e-9:
+                return
+            following, (lower, level) = point + step * direction, measure(point + step * direction)
+        if (following - point) @ (level - slope) > 1e-12:
+            moves = [*moves, (following - point, level - slope)][-memory:]
+        point, loss, slope = following, lower, level
+        yield point
+
+
+def fit_networks(train: DataFrame, label: str, id_col: str, dimension: int, iterations: tuple[int, ...],
+                 hidden: tuple[int, ...] = (128, 64, 32), seed: int = 42, features_col: str = "features",
+                 tasks: int | None = None) -> dict[int, Network]:
+    """A network of sigmoid units after each of these numbers of L-BFGS iterations on the mean cross-entropy of all rows."""
+
+    def step(ids: np.ndarray, x: np.ndarray, y: np.ndarray, together: Together) -> Iterator[pa.RecordBatch]:
+        net = Network.init(dimension, hidden, seed, smooth=True)
+        edges, shapes = np.cumsum([p.size for p in net.params()]), [p.shape for p in net.params()]
+
+        def place(point: np.ndarray) -> None:
+            net.set_params([p.reshape(s).astype(np.float32) for p, s in zip(np.split(point, edges[:-1]), shapes)])
+
+        def measure(point: np.ndarray) -> tuple[float, np.ndarray]:
+            place(point)
+            sums = np.zeros(len(point) + 2)
+            for at in range(0, len(y), SLICE):
+                part = slice(at, at + SLICE)
+                sums[:-1] += net.gradients(x[part], y[part], np.random.default_rng(seed), 0.0, 0)
+            sums[-1] = len(y)
+            sums = together.total(sums)
+            mean = sums[:-1] / max(1.0, sums[-1])
+            return float(mean[-1]), mean[:-1]
+
+        point = np.concatenate([p.ravel() for p in net.params()]).astype(np.float64)
+        done, kept = 0, {}
+        for point in descend(measure, point, max(iterations)):
+            done += 1
+            kept[done] = point if done in iterations else None
+        for count in iterations:
+            place(point if count > done else kept[count])
+            yield pa.RecordBatch.from_arrays([pa.array([count], pa.int32()), pa.array([net.to_bytes()], pa.binary())],
+                                             ["iterations", "network"])
+
+    results = train_together(train, label, id_col, features_col, tasks or task_count(train, train.count()),
+                             "iterations int, network binary", step)
+    return {r["iterations"]: Network.from_bytes(bytes(r["network"])) for r in results.collect()}
+
+
 def fit_minibatch_network(
     train: DataFrame,
     label: str,

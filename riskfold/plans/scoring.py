@@ -84,14 +84,14 @@ def vector_inputs(tables: ModelTables, scaled: bool) -> Inputs:
 
 
 def network_iterations(train: DataFrame, dimension: int) -> int:
-    """The training length that ranks a fifth of the training applicants best, kept out of these trial fits."""
+    """The training length that ranks a fifth of the training applicants best, kept out of this trial fit."""
     split = holdout_split(train, KEY, HOLDOUT_FRACTION, SEED + 1)
     fit, judge = (split.where(F.col("part") == p).drop("part") for p in ("train", "holdout"))
     labels = judge.select(KEY, F.col(LABEL).alias("label"))
+    networks = models.fit_networks(fit, LABEL, KEY, dimension, NETWORK_ITERATIONS, NETWORK_LAYERS, SEED)
 
     def quality(iterations: int) -> float:
-        model = models.fit_network(fit, LABEL, dimension, NETWORK_LAYERS, SEED, iterations)
-        return auc_value(models.score(model, judge, KEY).join(labels, KEY), "TARGET", "label") or 0.0
+        return auc_value(models.score_network(networks[iterations], judge, KEY).join(labels, KEY), "TARGET", "label") or 0.0
 
     return max(NETWORK_ITERATIONS, key=quality)
 
@@ -124,9 +124,9 @@ def fit_and_score(name: str, inputs: Inputs, progress: str | None = None) -> tup
                                   BOOSTED_TREES["subsample"], BOOSTED_TREES["colsample"], SEED, progress=progress)
         return score_boosted_trees(model, test, KEY), model
     if name == "neural_net":
-        model = models.fit_network(train, LABEL, inputs.dimension, NETWORK_LAYERS, SEED,
-                                   network_iterations(train, inputs.dimension))
-        return models.score(model, test, KEY), model
+        length = network_iterations(train, inputs.dimension)
+        net = models.fit_networks(train, LABEL, KEY, inputs.dimension, (length,), NETWORK_LAYERS, SEED)[length]
+        return models.score_network(net, test, KEY), net
     if name == "neural_net_minibatch":
         net, losses = models.fit_minibatch_network(
             train, LABEL, inputs.dimension, NETWORK_LAYERS, MINIBATCH["epochs"], MINIBATCH["batch"],
